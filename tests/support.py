@@ -35,11 +35,11 @@ def _norm_value(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, int):
         return float(v)
     if isinstance(v, dt.datetime):
@@ -51,9 +51,25 @@ def _norm_value(v):
     return v
 
 
+def _sort_key(r):
+    return tuple((x is None, str(round(x, 3)) if isinstance(x, float) else str(x)) for x in r)
+
+
 def normalize(rows) -> list[tuple]:
     out = [tuple(_norm_value(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(expected: list[tuple], actual: list[tuple]) -> bool:
+    return len(expected) == len(actual) and all(_close(e, a) for e, a in zip(expected, actual))
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -72,4 +88,4 @@ def assert_same(df, sql: str, data_dir: str) -> None:
     ecols, expected = duckdb_rows(sql, data_dir)
     assert [c.lower() for c in cols] == [c.lower() for c in ecols], (cols, ecols)
     e, a = normalize(expected), normalize(actual)
-    assert e == a, diff_rows(e, a)
+    assert same_rows(e, a), diff_rows(e, a)

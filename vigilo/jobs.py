@@ -10,15 +10,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilo.functions.periods import business_month, trailing_year
-from vigilo.plans import rankings
+from vigilo.functions.periods import Period, business_month, month_period, trailing_year
+from vigilo.plans import daily, rankings
 from vigilo.session import prepare
 from vigilo.sources.tables import Tables
 
-__all__ = ["site_ranking_monthly", "site_ranking_trailing_year"]
+__all__ = [
+    "site_ranking_monthly", "site_ranking_trailing_year",
+    "title_site_daily", "removal_cohorts", "daily_views", "site_daily", "isp_daily", "isp_daily_wide",
+    "country_daily", "noticed_cube", "title_tracking_daily", "notice_activity_daily", "duration_distribution",
+    "match_listing", "match_notice_listing", "unactioned_links_weekly",
+]
 
 REPORT_MONTH = "2024-06"
 TENANT = 1
+AS_OF = "2024-07-01 00:00:00"
+WATCHED_SITES = list(range(1, 13))
+MAIN_VIDEO_SITE = 1
 
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -33,3 +41,59 @@ def site_ranking_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_ranking_trailing_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.site_ranking(_tables(spark, data_dir), trailing_year(REPORT_MONTH), "1900-01-01", "2024-06-30",
                                  tenant=TENANT)
+
+
+def title_site_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.title_site_daily(_tables(spark, data_dir))
+
+
+def removal_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.removal_cohorts(_tables(spark, data_dir))
+
+
+def daily_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.daily_views(_tables(spark, data_dir))
+
+
+def site_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.site_daily(_tables(spark, data_dir))
+
+
+def isp_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.isp_daily(_tables(spark, data_dir))
+
+
+def isp_daily_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.isp_daily_wide(_tables(spark, data_dir))
+
+
+def country_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.country_daily(_tables(spark, data_dir))
+
+
+def noticed_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.noticed_cube(_tables(spark, data_dir))
+
+
+def title_tracking_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.title_tracking_daily(_tables(spark, data_dir), AS_OF)
+
+
+def notice_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.notice_activity_daily(_tables(spark, data_dir), WATCHED_SITES, "2024-06-01", "2024-06-30")
+
+
+def duration_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.duration_distribution(_tables(spark, data_dir))
+
+
+def match_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.match_listing(_tables(spark, data_dir), TENANT, 1, month_period(REPORT_MONTH))
+
+
+def match_notice_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.match_notice_listing(_tables(spark, data_dir), MAIN_VIDEO_SITE, month_period(REPORT_MONTH))
+
+
+def unactioned_links_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.unactioned_links_weekly(_tables(spark, data_dir), Period("2024-06-24 00:00:00", "2024-07-01 00:00:00"))
