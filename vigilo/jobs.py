@@ -20,6 +20,10 @@ __all__ = [
     "title_site_daily", "removal_cohorts", "daily_views", "site_daily", "isp_daily", "isp_daily_wide",
     "country_daily", "noticed_cube", "title_tracking_daily", "notice_activity_daily", "duration_distribution",
     "match_listing", "match_notice_listing", "unactioned_links_weekly",
+    "linking_site_summary", "search_engine_summary", "torrent_host_ranking", "title_ranking_monthly",
+    "title_ranking_trailing_year", "isp_ranking_monthly", "isp_ranking_trailing_year", "title_consumption_monthly",
+    "title_consumption_trailing_year", "channel_consumption", "title_month_to_date", "blend_platform_claims",
+    "site_title_by_class", "title_by_class_zero_filled", "isp_totals_rollup",
 ]
 
 REPORT_MONTH = "2024-06"
@@ -97,3 +101,67 @@ def match_notice_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unactioned_links_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.unactioned_links_weekly(_tables(spark, data_dir), Period("2024-06-24 00:00:00", "2024-07-01 00:00:00"))
+
+
+def linking_site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.linking_site_summary(_tables(spark, data_dir), business_month(REPORT_MONTH))
+
+
+def search_engine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.search_engine_summary(_tables(spark, data_dir), business_month(REPORT_MONTH))
+
+
+def torrent_host_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.torrent_host_ranking(_tables(spark, data_dir), business_month(REPORT_MONTH))
+
+
+def title_ranking_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.title_ranking(_tables(spark, data_dir), business_month(REPORT_MONTH), tenant=TENANT)
+
+
+def title_ranking_trailing_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.title_ranking(_tables(spark, data_dir), trailing_year(REPORT_MONTH), tenant=TENANT)
+
+
+def isp_ranking_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.isp_ranking(_tables(spark, data_dir), business_month(REPORT_MONTH))
+
+
+def isp_ranking_trailing_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.isp_ranking(_tables(spark, data_dir), trailing_year(REPORT_MONTH))
+
+
+def title_consumption_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.title_consumption(_tables(spark, data_dir), "2024-06-01", "2024-06-30", business_month(REPORT_MONTH))
+
+
+def title_consumption_trailing_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.title_consumption(_tables(spark, data_dir), "2023-07-01", "2024-06-30", trailing_year(REPORT_MONTH))
+
+
+def channel_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.channel_consumption(_tables(spark, data_dir), "2023-01", "2024-12", tenant=TENANT)
+
+
+def title_month_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.title_month_to_date(_tables(spark, data_dir), Period("2024-06-01 08:00:00", "2024-06-20 08:00:00"),
+                                        tenant=TENANT)
+
+
+def blend_platform_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    ranking = rankings.site_ranking(t, business_month(REPORT_MONTH), "2024-06-01", "2024-06-30", tenant=TENANT)
+    tops = ranking.where((ranking.channel == "ugc") & (ranking.row_kind == "top"))
+    return rankings.blend_platform_claims(tops, rankings.site_claims(t, "2024-06-01", "2024-06-30"))
+
+
+def site_title_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.site_title_by_class(_tables(spark, data_dir), business_month(REPORT_MONTH))
+
+
+def title_by_class_zero_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.title_by_class_zero_filled(_tables(spark, data_dir), business_month(REPORT_MONTH), tenant=TENANT)
+
+
+def isp_totals_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.isp_totals_rollup(_tables(spark, data_dir), month_period(REPORT_MONTH))
