@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilo.functions.periods import Period, business_month, month_period, trailing_year
-from vigilo.plans import daily, rankings
+from vigilo.plans import compliance, daily, rankings
 from vigilo.session import prepare
 from vigilo.sources.tables import Tables
 
@@ -24,6 +24,9 @@ __all__ = [
     "title_ranking_trailing_year", "isp_ranking_monthly", "isp_ranking_trailing_year", "title_consumption_monthly",
     "title_consumption_trailing_year", "channel_consumption", "title_month_to_date", "blend_platform_claims",
     "site_title_by_class", "title_by_class_zero_filled", "isp_totals_rollup",
+    "site_compliance_monthly", "title_compliance_monthly", "removal_latency_monthly", "compliance_year_to_date",
+    "compliance_ytd_long_form", "long_form_by_title", "focus_site_summary", "site_scorecard", "enforcement_summary",
+    "site_response_time", "tier_title_summary", "filtering_volume",
 ]
 
 REPORT_MONTH = "2024-06"
@@ -31,6 +34,12 @@ TENANT = 1
 AS_OF = "2024-07-01 00:00:00"
 WATCHED_SITES = list(range(1, 13))
 MAIN_VIDEO_SITE = 1
+FOCUS_SITES = [1, 4]
+# The compliance reports run on a UTC-7 business clock.
+COMPLIANCE_MONTH = month_period(REPORT_MONTH, 7)
+COMPLIANCE_YEAR = Period("2024-01-01 07:00:00", "2024-07-01 07:00:00")
+STOPPED_AFTER = "2024-01-01 07:00:00"
+VIEWS_MONTH = ("2024-06-01 00:00:00", "2024-07-01 00:00:00")
 
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -165,3 +174,53 @@ def title_by_class_zero_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isp_totals_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.isp_totals_rollup(_tables(spark, data_dir), month_period(REPORT_MONTH))
+
+
+def site_compliance_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compliance.site_compliance_monthly(_tables(spark, data_dir), COMPLIANCE_MONTH, STOPPED_AFTER, VIEWS_MONTH,
+                                              tenant=TENANT)
+
+
+def title_compliance_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compliance.title_compliance_monthly(_tables(spark, data_dir), COMPLIANCE_MONTH, STOPPED_AFTER, VIEWS_MONTH,
+                                               tenant=TENANT)
+
+
+def removal_latency_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compliance.removal_latency_monthly(_tables(spark, data_dir), COMPLIANCE_MONTH, STOPPED_AFTER, tenant=TENANT)
+
+
+def compliance_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compliance.compliance_year_to_date(_tables(spark, data_dir), COMPLIANCE_YEAR, tenant=TENANT)
+
+
+def compliance_ytd_long_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compliance.compliance_ytd_long_form(_tables(spark, data_dir), COMPLIANCE_YEAR, tenant=TENANT)
+
+
+def long_form_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compliance.long_form_by_title(_tables(spark, data_dir), COMPLIANCE_MONTH, tenant=TENANT)
+
+
+def focus_site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compliance.focus_site_summary(_tables(spark, data_dir), COMPLIANCE_MONTH, FOCUS_SITES, tenant=TENANT)
+
+
+def site_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compliance.site_scorecard(_tables(spark, data_dir), business_month(REPORT_MONTH), WATCHED_SITES)
+
+
+def enforcement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compliance.enforcement_summary(_tables(spark, data_dir), "2023-01", "2024-12", tenant=TENANT)
+
+
+def site_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compliance.site_response_time(_tables(spark, data_dir), business_month(REPORT_MONTH))
+
+
+def tier_title_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compliance.tier_title_summary(_tables(spark, data_dir), AS_OF)
+
+
+def filtering_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compliance.filtering_volume(_tables(spark, data_dir))
