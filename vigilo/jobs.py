@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilo.functions.periods import Period, business_month, month_period, trailing_year
-from vigilo.plans import compliance, daily, rankings
+from vigilo.plans import compliance, daily, enrichment, operations, quality, rankings
 from vigilo.session import prepare
 from vigilo.sources.tables import Tables
 
@@ -27,6 +27,11 @@ __all__ = [
     "site_compliance_monthly", "title_compliance_monthly", "removal_latency_monthly", "compliance_year_to_date",
     "compliance_ytd_long_form", "long_form_by_title", "focus_site_summary", "site_scorecard", "enforcement_summary",
     "site_response_time", "tier_title_summary", "filtering_volume",
+    "match_status_and_type", "title_alias_merge", "site_rank_asof", "site_rank_filled_daily", "views_gained_monthly",
+    "title_trailing_year_totals", "match_url_hosts", "site_display_names", "estimate_splice",
+    "ops_kpi_sheet", "low_compliance_sites", "trailing_compliance", "channel_funnel_daily", "task_sla_daily",
+    "throughput_daily", "distinct_peers_approx", "site_day_matrix",
+    "check_has_data", "check_not_all_zero", "check_drop", "check_freshness", "check_rate_bound", "profile_tables",
 ]
 
 REPORT_MONTH = "2024-06"
@@ -40,6 +45,13 @@ COMPLIANCE_MONTH = month_period(REPORT_MONTH, 7)
 COMPLIANCE_YEAR = Period("2024-01-01 07:00:00", "2024-07-01 07:00:00")
 STOPPED_AFTER = "2024-01-01 07:00:00"
 VIEWS_MONTH = ("2024-06-01 00:00:00", "2024-07-01 00:00:00")
+CHECK_DAY = "2024-06-30"
+# Daily, weekly and monthly drop checks: (check, unit, first period, last period, periods compared, floor).
+DROP_GRAINS = [
+    ("drop_daily", "day", "2024-06-01", "2024-06-30", 20, 15.0),
+    ("drop_weekly", "week", "2024-06-03", "2024-06-24", 2, 5.0),
+    ("drop_monthly", "month", "2024-01-01", "2024-06-01", 3, 40.0),
+]
 
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -224,3 +236,95 @@ def tier_title_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filtering_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return compliance.filtering_volume(_tables(spark, data_dir))
+
+
+def match_status_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.match_status_and_type(_tables(spark, data_dir))
+
+
+def title_alias_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.title_alias_merge(_tables(spark, data_dir))
+
+
+def site_rank_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.site_rank_asof(_tables(spark, data_dir), "2023-01", "2024-12")
+
+
+def site_rank_filled_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.site_rank_filled_daily(_tables(spark, data_dir), "2024-06-01", "2024-06-30")
+
+
+def views_gained_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.views_gained_monthly(_tables(spark, data_dir))
+
+
+def title_trailing_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.title_trailing_year_totals(_tables(spark, data_dir), "2023-01", "2024-12", "2024-01")
+
+
+def match_url_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.match_url_hosts(_tables(spark, data_dir))
+
+
+def site_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.site_display_names(_tables(spark, data_dir))
+
+
+def estimate_splice(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.estimate_splice(_tables(spark, data_dir), "2024-01-01")
+
+
+def ops_kpi_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.ops_kpi_sheet(_tables(spark, data_dir), "2024-05-31", "2024-06-30")
+
+
+def low_compliance_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.low_compliance_sites(_tables(spark, data_dir), Period("2024-06-23 00:00:00", "2024-06-30 00:00:00"))
+
+
+def trailing_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.trailing_compliance(_tables(spark, data_dir), Period("2024-06-24 00:00:00", "2024-07-01 00:00:00"))
+
+
+def channel_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.channel_funnel_daily(_tables(spark, data_dir))
+
+
+def task_sla_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.task_sla_daily(_tables(spark, data_dir), CHECK_DAY, AS_OF)
+
+
+def throughput_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.throughput_daily(_tables(spark, data_dir))
+
+
+def distinct_peers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.distinct_peers_approx(_tables(spark, data_dir))
+
+
+def site_day_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.site_day_matrix(_tables(spark, data_dir), WATCHED_SITES, "2024-06-01", 30)
+
+
+def check_has_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_has_data(_tables(spark, data_dir), CHECK_DAY)
+
+
+def check_not_all_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_not_all_zero(_tables(spark, data_dir), "2024-06-01", "2024-06-30")
+
+
+def check_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_drop(_tables(spark, data_dir), DROP_GRAINS)
+
+
+def check_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_freshness(_tables(spark, data_dir), "2025-01-01")
+
+
+def check_rate_bound(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_rate_bound(_tables(spark, data_dir))
+
+
+def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.profile_tables(_tables(spark, data_dir))

@@ -90,8 +90,8 @@ def daily_counter_gains(readings: DataFrame, key: str, ts: str, value: str, day:
     daily = (readings.where(F.col(value).isNotNull())
              .groupBy(key, day.alias("day")).agg(F.max(value).alias("max_reading")))
     w = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    baseline = F.coalesce(F.max("max_reading").over(w), F.lit(0))
-    return daily.withColumn("gained", F.greatest(F.col("max_reading") - baseline, F.lit(0)).cast("bigint"))
+    return (daily.withColumn("baseline", F.coalesce(F.max("max_reading").over(w), F.lit(0)).cast("bigint"))
+            .withColumn("gained", F.greatest(F.col("max_reading") - F.col("baseline"), F.lit(0)).cast("bigint")))
 
 
 def daily_views(t: Tables, offset_hours: int = 8) -> DataFrame:
