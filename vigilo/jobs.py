@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilo.functions.periods import Period, business_month, month_period, trailing_year
-from vigilo.plans import compliance, daily, enrichment, operations, quality, rankings
-from vigilo.session import prepare
+from vigilo.plans import compliance, daily, enrichment, operations, pipelines, quality, rankings
+from vigilo.session import prepare, work_dir
+from vigilo.streaming import jobs as streams
+from vigilo.streaming import replica
 from vigilo.sources.tables import Tables
 
 __all__ = [
@@ -32,6 +34,9 @@ __all__ = [
     "ops_kpi_sheet", "low_compliance_sites", "trailing_compliance", "channel_funnel_daily", "task_sla_daily",
     "throughput_daily", "distinct_peers_approx", "site_day_matrix",
     "check_has_data", "check_not_all_zero", "check_drop", "check_freshness", "check_rate_bound", "profile_tables",
+    "match_replica_sync", "match_replica_stream", "stream_isp_daily_counts", "stream_trailing_compliance",
+    "stream_restate_views", "stream_peer_dedup", "match_daily_export", "estimate_docs_load", "site_ranking_publish",
+    "p2p_dashboard_backfill", "daily_dashboard_refresh", "monthly_report_pack", "quality_monitor_daily",
 ]
 
 REPORT_MONTH = "2024-06"
@@ -328,3 +333,74 @@ def check_rate_bound(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.profile_tables(_tables(spark, data_dir))
+
+
+# Jobs that write: each run gets a fresh folder under the session's shared checkpoint folder.
+
+def match_replica_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return replica.sync(spark, t.read("matches"), work_dir(spark, "match-replica"))
+
+
+def match_replica_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    root = work_dir(spark, "match-replica-stream")
+    path = t.path("matches")
+    return replica.stream_into(spark, path, spark.read.parquet(path).schema, f"{root}/replica", f"{root}/checkpoint")
+
+
+def stream_isp_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return streams.stream_isp_daily_counts(spark, t.path("peer_sightings"), work_dir(spark, "isp-daily-stream"))
+
+
+def stream_trailing_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return streams.stream_trailing_compliance(spark, t, work_dir(spark, "trailing-compliance-stream"),
+                                              "2024-06-01", "2024-06-30")
+
+
+def stream_restate_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return streams.stream_restate_views(spark, t.path("view_history"), work_dir(spark, "restate-views-stream"))
+
+
+def stream_peer_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    path = t.path("peer_sightings")
+    return streams.stream_peer_dedup(spark, path, work_dir(spark, "peer-dedup-stream"), spark.read.parquet(path).schema)
+
+
+def match_daily_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipelines.match_daily_export(_tables(spark, data_dir), work_dir(spark, "match-export"))
+
+
+def estimate_docs_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "estimate-load")
+    return pipelines.estimate_docs_load(_tables(spark, data_dir), f"{root}/by_match", f"{root}/by_title")
+
+
+def site_ranking_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "site-ranking-publish")
+    return pipelines.publish_site_ranking(_tables(spark, data_dir), f"{root}/live", f"{root}/snapshots", REPORT_MONTH,
+                                          tenant=TENANT)
+
+
+def p2p_dashboard_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipelines.isp_daily_backfill(_tables(spark, data_dir), work_dir(spark, "isp-daily-backfill"),
+                                        "2024-01-01", "2024-03-31").select(
+        "day", "title_id", "isp", "country_code", "cas", "us", "noticed", "ips", "hashes", "max_tier")
+
+
+def daily_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipelines.daily_dashboard_refresh(_tables(spark, data_dir), work_dir(spark, "daily-dashboard"),
+                                             "2024-06-01", "2024-06-30")
+
+
+def monthly_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipelines.monthly_report_pack(_tables(spark, data_dir), work_dir(spark, "monthly-pack"), REPORT_MONTH,
+                                         tenant=TENANT)
+
+
+def quality_monitor_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipelines.quality_monitor_daily(_tables(spark, data_dir), CHECK_DAY, "2024-07-01", DROP_GRAINS)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vigilo.functions.columns import norm
 
 __all__ = [
-    "Tables", "latest_versions", "current_matches", "clean_sites", "alias_lookup", "with_title_name",
+    "Tables", "stream_parquet", "latest_versions", "current_matches", "clean_sites", "alias_lookup", "with_title_name",
     "BROADCAST_MAX_ROWS", "MATCH_COLUMNS",
 ]
 
@@ -36,9 +36,14 @@ class Tables:
 
     DIMENSIONS = ("sites", "titles", "title_aliases", "site_ranks")
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, current: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._current = current
+
+    def using(self, current: DataFrame) -> "Tables":
+        """The same tables, with ``current`` (such as a maintained replica) as the current matches."""
+        return Tables(self.spark, self.root, current)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -46,6 +51,10 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def stream(self, name: str, files_per_batch: int = 1) -> DataFrame:
+        """The table as a file stream, ``files_per_batch`` files per micro-batch, in file order."""
+        return stream_parquet(self.spark, self.path(name), files_per_batch)
+
     def is_small(self, name: str, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
         """Whether a table has at most ``max_rows`` rows (counted once per session, with a limit)."""
         key = (self.spark.sparkContext.applicationId, self.path(name))
@@ -63,6 +72,8 @@ class Tables:
 
     # Adapters -----------------------------------------------------------
     def current_matches(self) -> DataFrame:
+        if self._current is not None:
+            return self._current
         return current_matches(self.read("matches"))
 
     def sites(self) -> DataFrame:
@@ -89,6 +100,18 @@ class Tables:
         return with_title_name(matches, self.aliases(), self.titles())
 
 
+def stream_parquet(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+    """A Parquet table (a folder of files, or one file) read as a stream with its stored schema."""
+    import os
+
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if os.path.isfile(path):
+        # A single-file table: stream its folder, restricted to that file.
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
+
+
 def latest_versions(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """One row per key: the first under ``order``.
 
