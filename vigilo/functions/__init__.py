@@ -1,4 +1,5 @@
-"""Column expressions shared by all reports (built-in Spark functions only)."""
+"""Column expressions and report periods shared by all reports (built-in Spark functions only)."""
 
-from vigilo.functions.columns import *  # noqa: F401,F403
-from vigilo.functions.periods import *  # noqa: F401,F403
+from vigilo.functions import columns, periods
+
+__all__ = ["columns", "periods"]

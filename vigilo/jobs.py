@@ -37,6 +37,7 @@ __all__ = [
     "match_replica_sync", "match_replica_stream", "stream_isp_daily_counts", "stream_trailing_compliance",
     "stream_restate_views", "stream_peer_dedup", "match_daily_export", "estimate_docs_load", "site_ranking_publish",
     "p2p_dashboard_backfill", "daily_dashboard_refresh", "monthly_report_pack", "quality_monitor_daily",
+    "discovery_listing", "page_rank_extract", "alert_counts",
 ]
 
 REPORT_MONTH = "2024-06"
@@ -404,3 +405,26 @@ def monthly_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_monitor_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipelines.quality_monitor_daily(_tables(spark, data_dir), CHECK_DAY, "2024-07-01", DROP_GRAINS)
+
+
+def discovery_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.discovery_listing(_tables(spark, data_dir))
+
+
+# Where a stored rank page states the rank digits and the top country.
+RANK_PATTERN = r"(?i)global rank[^0-9<]{0,20}#?([0-9][0-9,]*)"
+COUNTRY_PATTERN = r"(?i)top country[^A-Za-z<]{0,20}([A-Za-z]{2})\b"
+
+
+def page_rank_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.extract_page_fields(_tables(spark, data_dir).read("pages"), RANK_PATTERN, COUNTRY_PATTERN)
+
+
+# Monitoring pages list one alert per list item; answered ones link to their ticket; the footer starts the page end.
+ALERT_MARKER = "<li>"
+UNANSWERED_MARKER = "<li><a href=\"/"
+ALERT_STOP = "</nav>"
+
+
+def alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.alert_counts(_tables(spark, data_dir).read("pages"), ALERT_MARKER, UNANSWERED_MARKER, ALERT_STOP)

@@ -59,8 +59,11 @@ def top_n_other_total(df: DataFrame, segment: list[str], order: list[Column], me
     top_rows = top.select(*segment, F.lit("top").alias("row_kind"), F.col("position").cast("int").alias("position"),
                           *label_cols, *measures)
     types = {c: df.schema[c].dataType for c in label_cols}
-    fix = lambda frame: frame.select(*segment, "row_kind", "position",
-                                     *[F.col(c).cast(types[c]).alias(c) for c in label_cols], *measures)
+
+    def fix(frame):
+        return frame.select(*segment, "row_kind", "position",
+                            *[F.col(c).cast(types[c]).alias(c) for c in label_cols], *measures)
+
     return reduce(DataFrame.unionByName, [fix(top_rows), fix(other_rows), fix(total_rows)])
 
 
@@ -85,9 +88,11 @@ def top_n_distinct(detail: DataFrame, segment: list[str], label: str, entity: st
     total = detail.groupBy(*segment).agg(*agg_cols)
     seg = total.select(*segment)
     other = seg.join(other, segment, "left").fillna(0, ["_distinct", *extra.keys()])
-    out_cols = lambda kind, frame, pos, lab: frame.select(
-        *segment, F.lit(kind).alias("row_kind"), pos.cast("int").alias("position"), lab.alias(label),
-        "_distinct", *extra.keys())
+
+    def out_cols(kind, frame, pos, lab):
+        return frame.select(*segment, F.lit(kind).alias("row_kind"), pos.cast("int").alias("position"),
+                            lab.alias(label), "_distinct", *extra.keys())
+
     return reduce(DataFrame.unionByName, [
         out_cols("top", top, F.col("position"), F.col(label)),
         out_cols("other", other, F.lit(None), F.lit(None).cast(detail.schema[label].dataType)),

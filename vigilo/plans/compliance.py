@@ -146,7 +146,10 @@ def site_scorecard(t: Tables, period: Period, site_ids: list[int]) -> DataFrame:
     m = t.current_matches().where(F.col("site_id").isin(site_ids) & infringing() & period.contains("created_at"))
     was_noticed = F.col("notice_count") > 0
     gone = F.col("removed_at").isNotNull()
-    hours = lambda a, b: seconds_between(a, b) / F.lit(3600.0)
+
+    def hours(a, b):
+        return seconds_between(a, b) / F.lit(3600.0)
+
     per_site = (m.groupBy("site_id")
                 .agg(F.count(F.lit(1)).alias("count"),
                      F.avg(F.when(was_noticed, hours("created_at", "first_notice_at"))).alias("hours_to_notice"),
@@ -159,7 +162,10 @@ def site_scorecard(t: Tables, period: Period, site_ids: list[int]) -> DataFrame:
                      for k, p in zip(["first", "second", "third"], NOTICE_ROUNDS.values())]))
     spine = t.spark.createDataFrame([(s,) for s in site_ids], "site_id bigint")
     out = spine.join(per_site, "site_id", "left").join(rounds, "site_id", "left")
-    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+
     ratio = F.try_divide(F.lit(100.0) * F.coalesce("removed", F.lit(0)), F.col("not_removed").cast("double"))
     return out.select("site_id", z("count"), "hours_to_notice", "hours_to_removal", z("first"), z("second"), z("third"),
                       z("removed"), z("not_removed"),

@@ -148,3 +148,16 @@ def profile_tables(t: Tables, names: list[str] = INPUT_TABLES) -> DataFrame:
                      .select("table", "c.column", F.col("c.position").cast("int").alias("position"), "c.type",
                              F.col("_rows").cast("bigint").alias("rows"), F.col("c.nulls").cast("bigint").alias("nulls")))
     return reduce(DataFrame.unionByName, parts)
+
+
+def check_error_rate(samples: DataFrame, as_of: str, lookback_minutes: int = 10, low: float = 0.05,
+                     high: float = 1.0) -> DataFrame:
+    """Per service: samples of the last ``lookback_minutes`` before ``as_of`` whose error rate is in ``[low, high]``.
+
+    ``samples`` has ``service, ts, error_rate``.  Passes when there is none.
+    """
+    end = F.lit(as_of).cast("timestamp_ntz")
+    start = end - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(lookback_minutes))
+    recent = samples.where((F.col("ts") >= start) & (F.col("ts") < end))
+    counts = recent.groupBy("service").agg(F.count_if(F.col("error_rate").between(low, high)).alias("n"))
+    return _result(counts, "error_rate", F.col("service"), F.to_date(end), F.col("n"), F.col("n") == 0)

@@ -46,17 +46,21 @@ def sync(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
     if marks is None:
         new_rows, next_id = source, 0
     else:
-        ts = lambda k: F.lit(marks[k]).cast("timestamp_ntz")
-        new_rows = source.where((F.col("loaded_at") > ts("loaded")) | (F.col("created_at") > ts("created"))
-                                | (F.col("updated_at") > ts("updated")))
+        def mark(k):
+            return F.lit(marks[k]).cast("timestamp_ntz")
+
+        new_rows = source.where((F.col("loaded_at") > mark("loaded")) | (F.col("created_at") > mark("created"))
+                                | (F.col("updated_at") > mark("updated")))
         next_id = int(marks["batch"]) + 1
     m = new_rows.agg(F.max("loaded_at").alias("loaded"), F.max("created_at").alias("created"),
                      F.max("updated_at").alias("updated")).first()
     if m["loaded"] is None:
         return current(log)
-    keep = lambda k: max([x for x in (m[k].isoformat(sep=" ") if m[k] else None,
-                                      marks.get(k) if marks else None) if x])
-    apply_changes(log, new_rows, next_id, {k: keep(k) for k in ("loaded", "created", "updated")})
+    new_marks = {}
+    for k in ("loaded", "created", "updated"):
+        seen = [v for v in (m[k].isoformat(sep=" ") if m[k] else None, marks.get(k) if marks else None) if v]
+        new_marks[k] = max(seen)
+    apply_changes(log, new_rows, next_id, new_marks)
     return current(log)
 
 
