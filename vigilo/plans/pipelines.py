@@ -117,6 +117,11 @@ def monthly_report_pack(t: Tables, work: str, month: str, tenant: int = 1) -> Da
     last = ((dt.date.fromisoformat(first) + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)).isoformat()
     year_first = (dt.date.fromisoformat(first) - dt.timedelta(days=335)).replace(day=1).isoformat()
     m, y = business_month(month), trailing_year(month)
+    # Every report reads the current state of each match: reduce the change extract once, write it to the
+    # shared work folder (cutting the lineage) and let all reports read that table.
+    state_path = f"{work}/current_matches"
+    t.current_matches().write.mode("overwrite").parquet(state_path)
+    t = t.using(t.spark.read.parquet(state_path))
     site_month = rankings.site_ranking(t, m, first, last, tenant)
     reports = {
         "site_ranking_monthly": site_month,
