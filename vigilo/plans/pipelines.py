@@ -89,7 +89,9 @@ def daily_dashboard_refresh(t: Tables, work: str, first_day: str, last_day: str,
     table; earlier days are left as they were.
     """
     state = replica.sync(t.spark, t.read("matches"), f"{work}/replica")
-    r = t.using(state)
+    # Every fact reads the current state: write it once (cutting the lineage) and share that table.
+    state.write.mode("overwrite").parquet(f"{work}/current_matches")
+    r = t.using(t.spark.read.parquet(f"{work}/current_matches"))
     days = _days(first_day, last_day)
     names = enrichment.site_display_names(t)
     facts = {

@@ -94,24 +94,42 @@ def replace_periods(df: DataFrame, path: str, period_col: str, periods: list, sp
 
     Non-empty periods are written in one job with dynamic partition
     overwrite, which leaves every other period untouched.  A listed period
-    that has no rows any more is overwritten with an empty partition, so a
-    rerun of a day that became empty clears it.  Only the distinct periods
-    present (at most ``len(periods)`` values) reach the driver.
+    that has no rows any more, but exists in the table, is overwritten with
+    an empty partition, so a rerun of a day that became empty clears it.
+    Which periods were written is read from the table's file names before
+    and after the write (Spark names every output file with its job's
+    unique id), so ``df`` is computed once and no data reaches the driver.
     """
     spark = df.sparkSession
     wanted = [p.isoformat() if isinstance(p, (dt.date, dt.datetime)) else str(p) for p in periods]
+    before = period_files(spark, path, period_col)
     rows = df.where(F.col(period_col).cast("string").isin(wanted))
-    present = {str(r[0]) for r in rows.select(F.col(period_col).cast("string")).distinct().collect()}
     # Cluster rows by period (spread over ``spread`` tasks by a hash of the row, which is
     # deterministic under task retries) so each period is written by few tasks.
     spread_key = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(max(spread, 1)))
     (rows.repartition(F.col(period_col), spread_key).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(period_col).parquet(path))
+    after = period_files(spark, path, period_col)
+    stale = [p for p in wanted if p in before and after.get(p) == before[p]]
     empty_schema = StructType([f for f in df.schema.fields if f.name != period_col])
-    for p in sorted(set(wanted) - present):
+    for p in sorted(stale):
         spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(f"{path}/{period_col}={p}")
 
 
+def period_files(spark: SparkSession, path: str, period_col: str) -> dict[str, frozenset]:
+    """The data files of each period folder of a partitioned table (a listing; no job runs)."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except Exception:  # the table does not exist yet
+        return {}
+    marker = f"/{period_col}="
+    found: dict[str, set] = {}
+    for f in files:
+        if marker in f:
+            found.setdefault(f.split(marker, 1)[1].split("/", 1)[0], set()).add(f)
+    return {k: frozenset(v) for k, v in found.items()}
+
+
 def export_daily(df: DataFrame, path: str, ts: str, days: list | None = None, offset_hours: int = 8,
                  text_cols: list[str] = ()) -> None:
     """One extract folder per business day of ``ts``; line breaks in text columns become spaces.
