@@ -178,18 +178,26 @@ def stream_peer_dedup(spark: SparkSession, source_path: str, root: str, schema:
     """Keeps one row per (ip, content_key, seen_at): the least ``sighting_id``, re-reports dropped however late.
 
     Each micro-batch emits only sightings not already emitted with a
-    smaller or equal id, so a restart never re-emits rows.
+    smaller or equal id, so a restart never re-emits rows.  The lookup of
+    emitted keys is limited to the batch's span of sighting times.
     """
     key = ["ip", "content_key", "seen_at"]
     log = BatchLog(spark, f"{root}/sightings", schema)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         first = latest_versions(batch, key, [F.col("sighting_id").asc()])
-        emitted = log.read().where(F.col("batch") < epoch).select(*key, F.col("sighting_id").alias("_seen_id"))
+        # The sighting time is part of the key, so only emitted rows inside the batch's
+        # seen_at range can match; Parquet statistics skip the rest of the log.
+        span = batch.agg(F.min("seen_at").alias("lo"), F.max("seen_at").alias("hi")).first()
+        if span["lo"] is None:
+            log.write(first, epoch)
+            return
+        emitted = (log.read().where((F.col("batch") < epoch) & F.col("seen_at").between(F.lit(span["lo"]).cast("timestamp_ntz"),
+                                                                                      F.lit(span["hi"]).cast("timestamp_ntz")))
+                   .groupBy(*key).agg(F.min("sighting_id").alias("_seen_id")))
         fresh = (first.join(emitted, key, "left")
-                 .groupBy(*[F.col(c) for c in schema.fieldNames()])
-                 .agg(F.min("_seen_id").alias("_seen_id"))
-                 .where(F.col("_seen_id").isNull() | (F.col("sighting_id") < F.col("_seen_id"))))
+                 .where(F.col("_seen_id").isNull() | (F.col("sighting_id") < F.col("_seen_id")))
+                 .drop("_seen_id"))
         log.write(fresh, epoch)
 
     _run(_source(spark, source_path, files_per_batch), handle, f"{root}/checkpoint")
