@@ -1,7 +1,5 @@
 """Physical-plan properties: pushed period filters, pruned columns, group-limited top-N, no Python UDFs."""
 
-import os
-
 from vigilo import jobs
 
 

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from vigilo.functions.columns import business_day, norm, seconds_between, ts_lit, whole_hours
 from vigilo.functions.periods import Period
-from vigilo.plans.common import count_when, infringing, sum_when
+from vigilo.plans.common import count_when, infringing
 from vigilo.plans.daily import NOTICE_ROUNDS, notice_round, tracking_status
-from vigilo.operators.ranking import segment_frame
 from vigilo.sources.tables import Tables
 
 

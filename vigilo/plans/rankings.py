@@ -7,18 +7,15 @@ monthly top lists.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilo.functions.columns import (cas_brand, country_label, is_cas, is_us, isp_label, norm, url_host,
                                       whole_minutes)
-from vigilo.plans.common import cms_documents
 from vigilo.functions.periods import Period
 from vigilo.operators.ranking import segment_frame, top_n_distinct, top_n_other_total
 from vigilo.operators.units import expand_units, file_summary
-from vigilo.plans.common import (HOSTING, MIB, catalogue_title, cms_documents, estimate_documents, infringing,
+from vigilo.plans.common import (HOSTING, catalogue_title, cms_documents, estimate_documents, infringing,
                                  name_raw_title, rank_snapshot, sum_when)
 from vigilo.sources.tables import Tables
 

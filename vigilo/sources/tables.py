@@ -34,8 +34,6 @@ _ROW_COUNTS: dict[tuple[str, str], int] = {}
 class Tables:
     """The input tables of one data set, read lazily from ``root``."""
 
-    DIMENSIONS = ("sites", "titles", "title_aliases", "site_ranks")
-
     def __init__(self, spark: SparkSession, root: str, current: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
