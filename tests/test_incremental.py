@@ -57,6 +57,17 @@ def test_replica_by_growing_prefixes_equals_one_run(spark, small_dir):
     assert same_rows(_rows(full), _rows(rerun))
 
 
+def test_replica_compaction_keeps_the_result(spark, small_dir):
+    matches = spark.read.parquet(os.path.join(small_dir, "matches.parquet"))
+    root = _folder("vigilo-replica-compact-")
+    for i, cut in enumerate(["2023-09-01", "2024-03-01", "2024-08-01", "2026-01-01"]):
+        step = replica.sync(spark, matches.where(F.col("loaded_at") < F.lit(cut).cast("timestamp_ntz")), root)
+        if i == 1:
+            assert replica.compact(spark, root, matches.schema) == 1
+    expected = current_matches(matches).select(*MATCH_COLUMNS)
+    assert same_rows(_rows(expected), _rows(step))
+
+
 def test_replica_stream_restart_equals_one_run(spark, small_dir):
     matches = spark.read.parquet(os.path.join(small_dir, "matches.parquet"))
     source = _chunked_copy(matches, "loaded_at", 4)

@@ -35,20 +35,26 @@ def file_summary(file_items: DataFrame, extra: dict[str, Column] | None = None)
 
 
 def expand_units(matches: DataFrame, files: DataFrame, itemized: Column) -> DataFrame:
-    """Adds ``units`` and ``per_item`` to each match.
+    """Adds ``units`` and ``per_item`` to each match, in one pass over the matches.
 
     Matches where ``itemized`` holds count once per item of their file
     (``units = n_items``, item aggregates attached); file-backed ones without
     items, or without a file, give no row.  Others count once, with NULL item
-    aggregates.
+    aggregates.  The join key is ``(0, file_id)`` for itemized matches and
+    ``(1, match_id)`` for the rest: the latter never meets a file, yet keys
+    stay distinct, so the per-match rows spread evenly over the shuffle
+    instead of piling up under one NULL key.
     """
-    flag = F.coalesce(itemized, F.lit(False))
-    plain = matches.where(~flag).withColumn("units", F.lit(1).cast("bigint")).withColumn("per_item", F.lit(False))
+    flag = F.coalesce(itemized, F.lit(False)) & F.col("file_id").isNotNull()
+    keyed = (matches.withColumn("_per_item", flag)
+             .withColumn("_jk_kind", F.when(flag, F.lit(0)).otherwise(F.lit(1)))
+             .withColumn("_jk_id", F.when(flag, F.col("file_id")).otherwise(F.col("match_id"))))
     item_cols = [c for c in files.columns if c != "file_id"]
-    for c in item_cols:
-        plain = plain.withColumn(c, F.lit(None).cast(files.schema[c].dataType))
-    backed = (matches.where(flag & F.col("file_id").isNotNull())
-              .join(files, "file_id")
-              .withColumn("units", F.col(ITEMS).cast("bigint"))
-              .withColumn("per_item", F.lit(True)))
-    return plain.unionByName(backed.select(*plain.columns))
+    right = files.select(F.lit(0).alias("_jk_kind"), F.col("file_id").alias("_jk_id"), *item_cols)
+    joined = keyed.join(right, ["_jk_kind", "_jk_id"], "left")
+    has_items = F.col(ITEMS).isNotNull()
+    dropped = F.coalesce(itemized, F.lit(False)) & ~(F.col("_per_item") & has_items)
+    return (joined.where(~dropped)
+            .withColumn("units", F.when(F.col("_per_item"), F.col(ITEMS)).otherwise(F.lit(1)).cast("bigint"))
+            .withColumnRenamed("_per_item", "per_item")
+            .drop("_jk_kind", "_jk_id"))

@@ -39,6 +39,13 @@ def current(log: BatchLog) -> DataFrame:
     return latest_versions(log.read(), ["match_id"], [F.col("updated_at").desc(), F.col("batch").desc()]).select(*MATCH_COLUMNS)
 
 
+def compact(spark: SparkSession, root: str, matches_schema: StructType) -> int | None:
+    """Folds the committed loads of a replica into one base table (newest version per match)."""
+    log = replica_log(spark, root, matches_schema)
+    return log.compact(lambda rows: latest_versions(rows, ["match_id"],
+                                                    [F.col("updated_at").desc(), F.col("batch").desc()]))
+
+
 def sync(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
     """One incremental load of the replica from the change extract ``source``; returns the replica."""
     log = replica_log(spark, root, source.schema)

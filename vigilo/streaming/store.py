@@ -58,14 +58,52 @@ class BatchLog:
             f"{self.commit_path}/batch={int(batch_id)}")
 
     def read(self) -> DataFrame:
-        """All rows of committed batches, with their ``batch`` id."""
+        """All rows of the latest compacted base plus the committed batches after it, with their ``batch`` id."""
         schema = StructType(list(self.schema.fields) + [StructField("batch", LongType())])
         c = self.commits()
         if c is None:
             return self.spark.createDataFrame([], schema)
+        base = self.base_id()
         try:
             data = self.spark.read.schema(schema).parquet(self.data_path)
         except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+            data = self.spark.createDataFrame([], schema)
         # The commit list has one row per batch: small and bounded by the number of loads.
-        return data.join(F.broadcast(c.select("batch").distinct()), "batch", "left_semi")
+        later = data.join(F.broadcast(c.select("batch").distinct()), "batch", "left_semi")
+        if base is None:
+            return later
+        base_rows = (self.spark.read.schema(StructType(list(self.schema.fields))).parquet(f"{self.base_path}/base={base}")
+                     .withColumn("batch", F.lit(base).cast("bigint")))
+        return base_rows.unionByName(later.where(F.col("batch") > base))
+
+    @property
+    def base_path(self) -> str:
+        return f"{self.root}/bases"
+
+    def base_id(self) -> int | None:
+        """The batch id up to which the log was last compacted, if ever."""
+        try:
+            row = self.spark.read.schema(StructType([StructField("base", LongType())])).json(
+                f"{self.root}/_bases").agg(F.max("base")).first()
+        except AnalysisException:
+            return None
+        return None if row is None else row[0]
+
+    def compact(self, reduce) -> int | None:
+        """Writes ``reduce(rows)`` of everything committed so far as a new base and records it.
+
+        Later reads start from that base and the batches after it, so read
+        cost stops growing with the number of past batches.  Batches already
+        folded into a base are left in place and ignored.
+        """
+        c = self.commits()
+        if c is None:
+            return None
+        upto = c.agg(F.max("batch")).first()[0]
+        if upto is None or upto == self.base_id():
+            return self.base_id()
+        rows = reduce(self.read()).select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        rows.write.mode("overwrite").parquet(f"{self.base_path}/base={int(upto)}")
+        self.spark.createDataFrame([{"base": int(upto)}]).coalesce(1).write.mode("overwrite").json(
+            f"{self.root}/_bases/base={int(upto)}")
+        return int(upto)
