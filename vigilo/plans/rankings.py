@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilo.functions.columns import (cas_brand, country_label, is_cas, is_us, isp_label, norm, url_host,
-                                      whole_minutes)
+from vigilo.functions.columns import (business_day, cas_brand, country_label, is_cas, is_us, isp_label, norm,
+                                      url_host, whole_minutes)
 from vigilo.functions.periods import Period
-from vigilo.operators.ranking import segment_frame, top_n_distinct, top_n_other_total
+from vigilo.operators.ranking import all_with_other_total, segment_frame, top_n_distinct, top_n_other_total
 from vigilo.operators.units import expand_units, file_summary
 from vigilo.plans.common import (HOSTING, catalogue_title, cms_documents, estimate_documents, infringing,
                                  name_raw_title, rank_snapshot, sum_when)
@@ -187,7 +187,6 @@ def title_consumption(t: Tables, first_day: str, last_day: str, peer_period: Per
 
 def channel_consumption(t: Tables, first_month: str, last_month: str, tenant: int = 1, offset_hours: int = 8) -> DataFrame:
     """Reported views and estimates per business month and hosting channel (the Total rows of the site ranking)."""
-    from vigilo.functions.columns import business_day
     lo = F.lit(first_month + "-01").cast("date")
     hi = F.add_months(F.lit(last_month + "-01").cast("date"), 1)
     month = F.trunc(business_day("first_notice_at", offset_hours), "month")
@@ -210,7 +209,6 @@ def channel_consumption(t: Tables, first_month: str, last_month: str, tenant: in
 
 def title_month_to_date(t: Tables, period: Period, tenant: int = 1, n: int = 5) -> DataFrame:
     """Files, views and noticed peers for every title per channel so far in the month, with Other and Total."""
-    from vigilo.operators.ranking import all_with_other_total
     m = t.current_matches().where((F.col("tenant_id") == tenant) & infringing() & period.contains("first_notice_at"))
     m = t.named(t.hosted(m).where(F.col("channel").isin(HOSTING)))
     u = expand_units(m, file_summary(t.read("file_items")), F.col("channel") == "cyberlocker")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vigilo.functions.columns import strip_line_breaks
+from vigilo.functions.columns import business_day, strip_line_breaks
 
 __all__ = [
     "scan_table", "scan_key_ranges", "scan_incremental", "scan_documents", "scan_delimited", "scan_json",
@@ -137,8 +137,6 @@ def export_daily(df: DataFrame, path: str, ts: str, days: list | None = None, of
     With ``days`` only those days are replaced (emptied when they have no
     rows); without, the whole export is rewritten.
     """
-    from vigilo.functions.columns import business_day
-
     out = df.withColumn("day", business_day(ts, offset_hours))
     for c in text_cols:
         out = out.withColumn(c, strip_line_breaks(c))

@@ -8,6 +8,8 @@ are never collected.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -100,8 +102,6 @@ class Tables:
 
 def stream_parquet(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
     """A Parquet table (a folder of files, or one file) read as a stream with its stored schema."""
-    import os
-
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if os.path.isfile(path):
