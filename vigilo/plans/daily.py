@@ -130,13 +130,36 @@ def snapshot_day_map(t: Tables) -> tuple[DataFrame, DataFrame]:
     return intervals, last
 
 
+def removal_counts(u: DataFrame) -> Column:
+    """Whether a unit's removal is counted: infringing, noticed, and noticed strictly before removal."""
+    return infringing() & (F.col("notice_count") > 0) & (F.col("first_notice_at") < F.col("removed_at"))
+
+
+def unit_events(t: Tables, units: DataFrame, keys: list[str], offset_hours: int = 8) -> DataFrame:
+    """Creations by created day and counted removals by removal day, from one pass over the units.
+
+    Each unit yields a 'created' event and, when its removal counts, a
+    'removed' event; one aggregation per day and key then gives units,
+    infringing units, removed units and whole minutes from first notice.
+    """
+    events = F.array(
+        F.struct(F.lit(True).alias("created"), business_day("created_at", offset_hours).alias("day")),
+        F.when(F.coalesce(removal_counts(units), F.lit(False)),
+               F.struct(F.lit(False).alias("created"), business_day("removed_at", offset_hours).alias("day"))),
+    )
+    ev = (units.select(*keys, "units", "classification", "first_notice_at", "removed_at", F.explode(events).alias("e"))
+          .where(F.col("e").isNotNull()))
+    made, gone = F.col("e.created"), ~F.col("e.created")
+    return (ev.groupBy(F.col("e.day").alias("day"), *keys)
+            .agg(sum_when(made, F.col("units")).alias("units"),
+                 sum_when(made & infringing(), F.col("units")).alias("infringing_units"),
+                 sum_when(gone, F.col("units")).alias("removed_units"),
+                 sum_when(gone, F.col("units") * whole_minutes("first_notice_at", "removed_at")).alias("minutes")))
+
+
 def site_daily(t: Tables, offset_hours: int = 8) -> DataFrame:
     """Per site and business day: units, infringing units and removals, with domain, host country and rank."""
-    created = (title_site_daily(t, offset_hours).groupBy("day", "site_id")
-               .agg(F.sum("units").alias("units"), F.sum("infringing_units").alias("infringing_units")))
-    gone = (removal_cohorts(t, offset_hours).groupBy(F.col("removed_day").alias("day"), "site_id")
-            .agg(F.sum("removed_units").alias("removed_units"), F.sum("minutes").alias("minutes")))
-    merged = merge_measures([created, gone], ["day", "site_id"], ["units", "infringing_units", "removed_units", "minutes"])
+    merged = unit_events(t, daily_units(t, t.hosted().where(F.col("channel").isin(HOSTING))), ["site_id"], offset_hours)
     sites = (t.sites().where(F.col("channel").isin(HOSTING) & F.col("country_code").isNotNull())
              .select("site_id", "channel", "domain", "country_code"))
     facts = merged.join(sites, "site_id")

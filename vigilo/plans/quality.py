@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilo.functions.columns import business_day
-from vigilo.plans.common import infringing
-from vigilo.plans.daily import removal_cohorts, title_site_daily
+from vigilo.plans.common import HOSTING, infringing
+from vigilo.plans.daily import daily_units, unit_events
 from vigilo.sources.tables import Tables
 
 CHECK_COLUMNS = ["check", "subject", "period", "value", "passed"]
@@ -111,12 +111,11 @@ def check_freshness(t: Tables, as_of: str, sources: dict[str, str] = SOURCE_DATE
 
 def check_rate_bound(t: Tables, offset_hours: int = 8) -> DataFrame:
     """Day, site and title groups reporting more removals than infringements."""
-    found = title_site_daily(t, offset_hours).select("day", "site_id", "title", F.col("infringing_units").alias("infringing"),
-                                                    F.lit(0).cast("bigint").alias("removed"))
-    gone = (removal_cohorts(t, offset_hours).groupBy(F.col("removed_day").alias("day"), "site_id", "title")
-            .agg(F.sum("removed_units").alias("removed")).withColumn("infringing", F.lit(0).cast("bigint")))
-    merged = (found.unionByName(gone.select(*found.columns)).groupBy("day", "site_id", "title")
-              .agg(F.sum("infringing").cast("bigint").alias("infringing"), F.sum("removed").cast("bigint").alias("removed")))
+    named = t.named(t.hosted().where(F.col("channel").isin(HOSTING))).withColumnRenamed("title", "_raw_title")
+    units = daily_units(t, named).withColumnRenamed("title_name", "title")
+    merged = (unit_events(t, units, ["site_id", "title"], offset_hours)
+              .select("day", "site_id", "title", F.col("infringing_units").alias("infringing"),
+                      F.col("removed_units").alias("removed")))
     return (merged.where(F.col("removed") > F.col("infringing"))
             .withColumn("rate", F.try_divide(F.col("removed").cast("double"), F.col("infringing").cast("double"))))
 
