@@ -23,7 +23,7 @@ from vigilo.llm.words import LETTERS, buffers, row_of, slices, word_hashes
 #: About so many labelled rows (chosen by a hash of their key) teach the models.
 TRAINING_ROWS = 200_000
 #: Greatest vocabulary, and the least log-likelihood ratio (G squared) of a word's document frequencies.
-VOCABULARY, SIGNIFICANT = 4096, 20.0
+VOCABULARY, SIGNIFICANT = 512, 20.0
 _DISCOUNT = 0.75
 _SLICE_BYTES = 4 << 20
 
@@ -123,6 +123,11 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         return nothing
     texts = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     labelled = texts.join(F.broadcast(marks), "key")  # training_rows rows at most
+    distinct = labelled.groupBy(F.xxhash64("text")).agg(F.min("key").alias("key"), F.max("toxic").alias("toxic")).select("key", "toxic")
+    labelled = texts.join(F.broadcast(distinct), "key")  # a copy teaches nothing new
+    classes = {r["toxic"]: r["count"] for r in distinct.groupBy("toxic").count().collect()}
+    if len(classes) < 2:
+        return nothing
     words = _telling_words(labelled, classes[1], classes[0])
     if not len(words):
         return nothing
