@@ -33,7 +33,9 @@ from vigilo.llm.words import buffers, mix, row_of, shingles, slices, word_hashes
 #: Share of the shingle space that step 2 looks at, and the set size up to which it looks at all.
 SHARE, SMALL = 0.3, 160
 #: Documents compared at once; larger regions are cut into parts that share their pivots.
-PART, PIVOTS, CELL = 2000, 64, 256
+PART, PIVOTS, CELL = 2000, 64, 1000
+#: A shingle that so few members of a region hold is counted pair by pair.
+FEW = 12
 _SLICE_BYTES = 16 << 20
 _MANY = np.int64(-1)
 _COUNTS = "shingle long, owner long, doc long, n long, spare long"
@@ -113,20 +115,37 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
     owner, place = owner[shared[place]], columns[place[shared[place]]]
     order = np.argsort(place, kind="stable")
     owner, place = owner[order], place[order]
-    common, wide = np.zeros((len(sets), len(sets)), np.float64), 4096
-    for low in range(0, int(shared.sum()), wide):
+    held_by = np.bincount(place, minlength=int(shared.sum()))[place]
+    common, wide = np.zeros((len(sets), len(sets)), np.float32), 4096
+    # Shingles of few members: count their pairs; the others: multiply the matrix of who holds which.
+    few, whose = place[held_by <= FEW], owner[held_by <= FEW]
+    pairs = [whose[:-k][few[:-k] == few[k:]] * len(sets) + whose[k:][few[:-k] == few[k:]] for k in range(1, min(FEW, len(few)))]
+    if pairs:
+        code, n = np.unique(np.concatenate(pairs), return_counts=True)
+        common[code // len(sets), code % len(sets)] = n
+        common += common.T
+        common[np.arange(len(sets)), np.arange(len(sets))] = 0
+    owner, place = owner[held_by > FEW], np.unique(place[held_by > FEW], return_inverse=True)[1]
+    for low in range(0, int(place.max(initial=-1)) + 1, wide):
         a, b = np.searchsorted(place, [low, low + wide])
-        block = np.zeros((len(sets), wide), np.float32)
+        block = np.zeros((len(sets), min(wide, int(place[b - 1]) - low + 1)), np.float32)
         block[owner[a:b], place[a:b] - low] = 1
         common += block @ block.T
-    return common.astype(np.int64)
+    common[np.arange(len(sets)), np.arange(len(sets))] = sizes
+    return common
+
+
+def _rows(n: int) -> Iterator[slice]:
+    """Slices of rows of an ``n`` x ``n`` matrix that are small enough to copy."""
+    step = max(1, (1 << 20) // max(1, n))
+    return (slice(at, at + step) for at in range(0, n, step))
 
 
 def _roots(links: np.ndarray) -> np.ndarray:
     """The smallest member that each member's links lead to."""
     labels = np.arange(len(links))
     while True:
-        new = np.where(links, labels[None, :], len(links)).min(axis=1)
+        new = np.concatenate([np.where(links[part], labels[None, :], len(links)).min(axis=1) for part in _rows(len(links))])
         new = np.minimum(new, labels)
         new = new[new]
         if (new == labels).all():
@@ -156,7 +175,49 @@ def join_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
                     links[inside, roots] = links[roots, inside] = True
             return _roots(links)
     common, sizes = _common(sets), np.array([len(s) for s in sets])
-    return _roots(100 * common >= percent * (sizes[:, None] + sizes[None, :] - common))
+    links = [100 * (shared := common[part].astype(np.int64)) >= percent * (sizes[part, None] + sizes[None, :] - shared) for part in _rows(n)]
+    return _roots(np.concatenate(links))
+
+
+def may_link(samples: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which members of a region may have a similar one there, from the upper halves of the shingles that step 2 looks at.
+
+    A member drops out when the others repeat too few of its shingles, which may in turn let more drop out.
+    """
+    value, row = np.concatenate(samples), np.repeat(np.arange(len(samples)), [len(s) for s in samples])
+    counted = (value < int(SHARE * 2**32)) | (sizes <= SMALL * percent // 100)[row]
+    place = np.unique(value, return_inverse=True)[1]
+    there = np.ones(len(samples), bool)
+    while True:
+        alive = there[row]
+        own = counted & (np.bincount(place[alive], minlength=len(place) + 1)[place] < 2)
+        left = there & (np.bincount(row[own], minlength=len(samples)) <= (100 - percent) * sizes // 100)
+        if left.sum() == there.sum():
+            return there if there.sum() > 1 else np.zeros(len(there), bool)
+        there = left
+
+
+def _pruner(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows of sorted regions whose documents may have a partner in their region."""
+        def pruned(region: np.ndarray, doc: np.ndarray, n: np.ndarray, samples: list) -> pa.RecordBatch:
+            starts = np.flatnonzero(np.r_[True, region[1:] != region[:-1], True]) if len(region) else [0]
+            there = np.zeros(len(region), bool)
+            for a, b in zip(starts[:-1], starts[1:]):
+                if b - a > 1:
+                    there[a:b] = may_link([np.frombuffer(s, np.uint32) for s in samples[a:b]], n[a:b], percent)
+            return pa.RecordBatch.from_arrays([pa.array(region[there]), pa.array(doc[there])], names=["region", "doc"])
+
+        held = [np.zeros(0, np.int64)] * 3 + [[]]
+        for batch in batches:
+            if batch.num_rows:
+                held = [*(np.concatenate([h, batch.column(c).to_numpy()]) for h, c in zip(held, ("region", "doc", "n"))), held[3] + batch.column("sample").to_pylist()]
+                cut = int(np.searchsorted(held[0], held[0][-1]))
+                yield pruned(*(h[:cut] for h in held))
+                held = [h[cut:] for h in held]
+        yield pruned(*held)
+
+    return run
 
 
 def _part_joiner(percent: int):
@@ -193,17 +254,20 @@ def _part_joiner(percent: int):
 
 
 def _similar_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect all similar sets of ``doc``, ``n``, ``keys`` and ``shingles``."""
+    """Links that connect all similar sets of ``doc``, ``n``, ``keys``, ``sample`` and ``shingles``."""
     keys = sets.select("doc", "n", F.explode("keys").alias("key"))
     firsts = keys.groupBy("key").agg(F.min("doc").alias("region"), F.count(F.lit(1)).alias("rows")).where("rows > 1").select("key", "region")
     members = stored(keys.join(firsts, "key").select("region", "doc", "n").distinct(), "regions")
     sizes = members.groupBy("region").agg(F.greatest(F.ceil(F.count(F.lit(1)) / PART), F.ceil(F.sum("n") / (PART * 1000))).cast("int").alias("parts"))
-    placed = members.join(sizes, "region").withColumn("part", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int"))
+    placed = members.join(sizes, "region").withColumn("part", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int")).drop("n")
     large = placed.where("parts > 1")
+    sampled = members.join(sizes.where("parts = 1"), "region").select("region", "doc", "n").join(sets.select("doc", "sample"), "doc")
+    small = sampled.repartition("region").sortWithinPartitions("region").mapInArrow(_pruner(percent), "region long, doc long")
     # The pivots of a large region go to all its parts; which they are depends on a hash of the document alone.
     pivot = F.pmod(F.xxhash64("doc", F.lit("pivot")), F.col("parts") * PART) < PIVOTS
     copies = large.where(pivot).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("pivot", F.lit(True))
-    groups = placed.withColumn("pivot", F.lit(False)).unionByName(copies)
+    small = small.withColumns({"parts": F.lit(1), "part": F.lit(0)})
+    groups = small.unionByName(large).withColumn("pivot", F.lit(False)).unionByName(copies)
 
     def joined(rows: DataFrame) -> DataFrame:
         full = rows.select("region", "part", "doc", "pivot").join(sets.select("doc", "shingles"), "doc")
@@ -243,9 +307,10 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 sets = [found[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc"), pa.array(np.diff(bounds)), pa.array([s[:(100 - percent) * len(s) // 100 + 1].view(np.int64) for s in sets], pa.list_(pa.int64())),
-                     pa.array([s.tobytes() for s in sets], pa.binary())], names=["doc", "n", "keys", "shingles"])
+                     pa.array([(s[s < np.uint64(int(SHARE * 2**64))] if len(s) > SMALL else s).view(np.uint32)[1::2].tobytes() for s in sets], pa.binary()),
+                     pa.array([s.tobytes() for s in sets], pa.binary())], names=["doc", "n", "keys", "sample", "shingles"])
 
-    sets = stored(source.join(candidates, "doc").mapInArrow(full, "doc long, n long, keys array<long>, shingles binary"), "shingle-sets")
+    sets = stored(source.join(candidates, "doc").mapInArrow(full, "doc long, n long, keys array<long>, sample binary, shingles binary"), "shingle-sets")
     groups = components(_similar_links(sets, percent))
     known = owners.join(groups, F.col("first") == F.col("node"), "left").select("owner", F.coalesce("component", "first").alias("component"))
     rows = counts.where("doc is not null").join(known, "owner")
