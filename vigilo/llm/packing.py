@@ -16,6 +16,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,10 @@ from vigilo.llm.words import slices
 
 #: Documents whose remainders are packed together.
 GROUP = 384
-#: Bytes of text tokenised at once, and distinct pre-tokens that a task remembers before it starts afresh.
-SLICE_BYTES, REMEMBERED = 2 << 20, 400_000
+#: Bytes of text tokenised at once, and distinct pre-tokens that a Python worker remembers before it starts afresh.
+SLICE_BYTES, REMEMBERED = 2 << 20, 1_200_000
 
-_IRREGULAR = re.compile(r" (?=\s|$)")
+_IRREGULAR = re.compile(r"[ \n](?=\s|$)")
 _WORD_START = re.compile(r"(?= \S)")
 
 
@@ -41,33 +42,54 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+@lru_cache(maxsize=2)
+def _plain(path: str):
+    """A faster encoder for text without special strings, from the byte-level vocabulary of the same file."""
+    import json
+
+    import tiktoken
+
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves in the file; the others follow from 256 on
+    byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(shown)))}
+    with open(path, encoding="utf-8") as file:
+        found = json.load(file)
+    special = {x["content"] for x in found["added_tokens"]}
+    ranks = {bytes(byte[c] for c in piece): k for piece, k in found["model"]["vocab"].items() if piece not in special}
+    pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    return tiktoken.Encoding("plain", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
 class TokenIds(dict):
     """The ids of each distinct pre-token as little-endian 32-bit integers."""
 
     def __init__(self, path: str):
         super().__init__()
-        self.tokenizer = _tokenizer(path)
+        self.tokenizer, self.plain = _tokenizer(path), _plain(path)
 
     def of(self, texts: list[str]) -> list[bytes]:
-        """The ids of whole texts.  A pre-token never runs across a space that a non-space follows, so texts are cut there."""
+        """The ids of whole texts.  A pre-token never runs across a space that a non-space follows, so texts are cut there, and before line breaks."""
         parts = []
         for text in texts:
             if _IRREGULAR.search(text) or "<|" in text:
                 cut = [text] if "<|" in text else _WORD_START.split(text)
             else:
-                first, *rest = text.split(" ")
-                cut = [first, *map(" ".__add__, rest)]
+                first, *rest = text.replace("\n", " \n").split(" ")
+                cut = [first, *[p if p[0] == "\n" else " " + p for p in rest]]
             parts.append(cut)
         if len(self) > REMEMBERED:
             self.clear()
-        new = list(set().union(*parts).difference(self))
-        for at in range(0, len(new), 20_000):
-            some = new[at:at + 20_000]
-            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self[part] = np.array(found.ids, "<u4").tobytes()
+        for part in set().union(*parts).difference(self):
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids if "<|" in part else self.plain.encode_ordinary(part)
+            self[part] = pack_ids(f"<{len(ids)}I", *ids)
         return [b"".join(map(self.__getitem__, cut)) for cut in parts]
 
 
+@lru_cache(maxsize=1)
+def _token_ids(path: str) -> TokenIds:
+    """What a worker has encoded so far, kept from task to task."""
+    return TokenIds(path)
+
+
 def difference(sizes: np.ndarray, windows: int) -> np.ndarray:
     """The window of each piece after multiway differencing into ``windows`` windows."""
     if windows == 1 or len(sizes) == 0:
@@ -139,7 +161,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
     table gives no pieces.  ``sequence_id`` is unique, not gapless.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, waiting = TokenIds(tokenizer_path), []
+        ids, waiting = _token_ids(tokenizer_path), []
         sequence = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 36
         end = np.array([end_id], "<u4").tobytes()
 
