@@ -62,18 +62,15 @@ def _pairs(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _document_frequencies(labelled: DataFrame) -> DataFrame:
-    """Distinct texts with each word, by class, counted first within a slice of rows."""
+    """Texts with each word, by class, counted first within a slice of rows."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, "text", _SLICE_BYTES):
                 words, bounds = word_hashes(*buffers(rows.column("text")), letters=LETTERS)
                 toxic = np.array(rows.column("toxic").to_pylist(), bool)
-                first: dict[bytes, int] = {}
                 parts: tuple[list, list] = ([], [])
                 for i in range(len(toxic)):
-                    own = np.unique(words[bounds[i]:bounds[i + 1]])
-                    if first.setdefault(own.tobytes(), i) == i:
-                        parts[int(toxic[i])].append(own)
+                    parts[int(toxic[i])].append(np.unique(words[bounds[i]:bounds[i + 1]]))
                 both = [np.unique(np.concatenate(p), return_counts=True) if p else (np.zeros(0, np.uint64), np.zeros(0, int)) for p in parts]
                 for k, (found, n) in enumerate(both):
                     zero = np.zeros(len(n), np.int64)
