@@ -28,7 +28,7 @@ from vigilo.llm.words import slices
 #: Documents whose remainders are packed together.
 GROUP = 384
 #: Bytes of text tokenised at once, and distinct pre-tokens that a Python worker remembers before it starts afresh.
-SLICE_BYTES, REMEMBERED = 2 << 20, 1_200_000
+SLICE_BYTES, REMEMBERED = 2 << 20, 500_000
 
 _IRREGULAR = re.compile(r"[ \n](?=\s|$)")
 _WORD_START = re.compile(r"(?= \S)")

@@ -25,7 +25,7 @@ from vigilo.llm.words import buffers, ngrams, row_of, slices, word_hashes
 LEAST, KEY = 50, 25
 WINDOW = LEAST - KEY + 1
 _SIDE = WINDOW - 1
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 6 << 20
 _WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 _ROW = "suffix long, doc long, start long, end long, first long, before binary, after binary"
 _NAMES = [part.split()[0] for part in _ROW.split(", ")]

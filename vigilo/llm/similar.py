@@ -36,7 +36,7 @@ SHARE, SMALL = 0.3, 160
 PART, PIVOTS, CELL = 2000, 64, 1000
 #: A shingle that so few members of a region hold is counted pair by pair.
 FEW = 12
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 6 << 20
 _MANY = np.int64(-1)
 _COUNTS = "shingle long, owner long, doc long, n long, spare long"
 _NAMES = [part.split()[0] for part in _COUNTS.split(", ")]
