@@ -18,7 +18,7 @@ from vigilo.functions.columns import norm
 from vigilo.functions.periods import business_month, trailing_year
 from vigilo.plans import daily, enrichment, quality, rankings
 from vigilo.plans.common import estimate_value
-from vigilo.sources.io import export_daily, publish_with_snapshot, replace_periods
+from vigilo.sources.io import export_daily, publish_with_snapshot, replace_periods, write_table
 from vigilo.sources.tables import Tables
 from vigilo.streaming import replica
 
@@ -64,8 +64,8 @@ def estimate_docs_load(t: Tables, target: str, rollup_target: str, days: list |
                 .groupBy("day", "site_id", F.lower(F.trim("title")).alias("title"))
                 .agg(F.sum("value").cast("decimal(28,8)").alias("estimate")))
     if days is None:
-        fact.repartition("day").write.mode("overwrite").partitionBy("day").parquet(target)
-        by_title.repartition("day").write.mode("overwrite").partitionBy("day").parquet(rollup_target)
+        write_table(fact.hint("rebalance", "day"), target, "overwrite", ["day"])
+        write_table(by_title.hint("rebalance", "day"), rollup_target, "overwrite", ["day"])
     else:
         replace_periods(fact, target, "day", days)
         replace_periods(by_title, rollup_target, "day", days)

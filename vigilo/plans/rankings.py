@@ -93,7 +93,7 @@ def search_engine_summary(t: Tables, period: Period) -> DataFrame:
     agg = (h.groupBy("site_id")
            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("removed_at").isNotNull()).alias("removed_rows"),
                 F.count_distinct("hit_url", "title_id").alias("distinct")))
-    removals = F.round(F.col("removed_rows") / F.col("rows") * F.col("distinct"), 0).cast("bigint")
+    removals = F.expr("(2 * removed_rows * `distinct` + `rows`) div (2 * `rows`)")  # halves up, exactly
     return agg.select("site_id", "rows", "removed_rows", "distinct", removals.alias("removals"))
 
 

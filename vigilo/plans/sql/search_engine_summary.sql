@@ -20,5 +20,5 @@ a AS (
     FROM h WHERE hit_url IS NOT NULL GROUP BY 1
 )
 SELECT site_id, rows, removed_rows, distinct_pairs AS "distinct",
-       CAST(round(removed_rows / rows * distinct_pairs) AS BIGINT) AS removals
+       (2 * removed_rows * distinct_pairs + rows) // (2 * rows) AS removals
 FROM a

@@ -9,7 +9,9 @@ produced.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -81,9 +83,14 @@ def delimited_to_json(spark: SparkSession, src: str, dst: str, sep: str = "\t")
     spark.read.option("sep", sep).option("header", True).csv(src).write.mode("overwrite").json(dst)
 
 
+def not_there(error: AnalysisException) -> bool:
+    """Whether a read failed because the table does not exist or holds no file yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def write_table(df: DataFrame, path: str, mode: str = "append", partition_by: list[str] | None = None) -> None:
     """Append to, or truncate and load, a Parquet table."""
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -120,8 +127,10 @@ def period_files(spark: SparkSession, path: str, period_col: str) -> dict[str, f
     """The data files of each period folder of a partitioned table (a listing; no job runs)."""
     try:
         files = spark.read.parquet(path).inputFiles()
-    except Exception:  # the table does not exist yet
-        return {}
+    except AnalysisException as error:
+        if not_there(error):
+            return {}
+        raise
     marker = f"/{period_col}="
     found: dict[str, set] = {}
     for f in files:
@@ -141,7 +150,7 @@ def export_daily(df: DataFrame, path: str, ts: str, days: list | None = None, of
     for c in text_cols:
         out = out.withColumn(c, strip_line_breaks(c))
     if days is None:
-        out.repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
+        write_table(out.hint("rebalance", "day"), path, "overwrite", ["day"])
     else:
         replace_periods(out, path, "day", days)
 
@@ -154,11 +163,13 @@ def export_report(df: DataFrame, labels: dict[str, str], order: list, path: str,
 
 def publish_with_snapshot(spark: SparkSession, staging: DataFrame, live_path: str, snapshot_root: str,
                           period_col: str, period, tag: str) -> None:
-    """Archives the live table under ``snapshot=<tag>``, then replaces one period of it from staging."""
+    """Archives the live table under ``snapshot=<tag>-<unique id>``, so no publication replaces an older archive, then replaces one period of it from staging."""
     try:
         live = spark.read.parquet(live_path)
-    except Exception:  # the first publication has no live table yet
+    except AnalysisException as error:
+        if not not_there(error):
+            raise
         live = None
     if live is not None:
-        live.write.mode("overwrite").parquet(f"{snapshot_root}/snapshot={tag}")
+        live.write.parquet(f"{snapshot_root}/snapshot={tag}-{uuid.uuid4().hex[:12]}")
     replace_periods(staging, live_path, period_col, [period])

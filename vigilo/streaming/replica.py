@@ -56,7 +56,8 @@ def sync(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
         def mark(k):
             return F.lit(marks[k]).cast("timestamp_ntz")
 
-        new_rows = source.where((F.col("loaded_at") > mark("loaded")) | (F.col("created_at") > mark("created"))
+        # Rows may share their arrival time with the mark; reading a row again changes nothing.
+        new_rows = source.where((F.col("loaded_at") >= mark("loaded")) | (F.col("created_at") > mark("created"))
                                 | (F.col("updated_at") > mark("updated")))
         next_id = int(marks["batch"]) + 1
     m = new_rows.agg(F.max("loaded_at").alias("loaded"), F.max("created_at").alias("created"),
