@@ -11,15 +11,15 @@ exceeds the capacity, the pieces are packed again into more windows.
 from __future__ import annotations
 
 import heapq
+import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -27,11 +27,8 @@ from vigilo.llm.words import slices
 
 #: Documents whose remainders are packed together.
 GROUP = 384
-#: Bytes of text tokenised at once, and distinct pre-tokens that a Python worker remembers before it starts afresh.
-SLICE_BYTES, REMEMBERED = 2 << 20, 500_000
-
-_IRREGULAR = re.compile(r"[ \n](?=\s|$)")
-_WORD_START = re.compile(r"(?= \S)")
+#: Bytes of text tokenised at once.
+SLICE_BYTES = 2 << 20
 
 
 @lru_cache(maxsize=2)
@@ -43,51 +40,24 @@ def _tokenizer(path: str):
 
 
 @lru_cache(maxsize=2)
-def _plain(path: str):
-    """A faster encoder for text without special strings, from the byte-level vocabulary of the same file."""
-    import json
-
-    import tiktoken
-
+def _plain(path: str) -> tuple[tiktoken.Encoding, list[str]]:
+    """A faster encoder for text without special strings, from the byte-level vocabulary of the same file, and those strings."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves in the file; the others follow from 256 on
     byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(shown)))}
     with open(path, encoding="utf-8") as file:
         found = json.load(file)
-    special = {x["content"] for x in found["added_tokens"]}
+    special = [x["content"] for x in found["added_tokens"]]
     ranks = {bytes(byte[c] for c in piece): k for piece, k in found["model"]["vocab"].items() if piece not in special}
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-    return tiktoken.Encoding("plain", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-
-
-class TokenIds(dict):
-    """The ids of each distinct pre-token as little-endian 32-bit integers."""
-
-    def __init__(self, path: str):
-        super().__init__()
-        self.tokenizer, self.plain = _tokenizer(path), _plain(path)
-
-    def of(self, texts: list[str]) -> list[bytes]:
-        """The ids of whole texts.  A pre-token never runs across a space that a non-space follows, so texts are cut there, and before line breaks."""
-        parts = []
-        for text in texts:
-            if _IRREGULAR.search(text) or "<|" in text:
-                cut = [text] if "<|" in text else _WORD_START.split(text)
-            else:
-                first, *rest = text.replace("\n", " \n").split(" ")
-                cut = [first, *[p if p[0] == "\n" else " " + p for p in rest]]
-            parts.append(cut)
-        if len(self) > REMEMBERED:
-            self.clear()
-        for part in set().union(*parts).difference(self):
-            ids = self.tokenizer.encode(part, add_special_tokens=False).ids if "<|" in part else self.plain.encode_ordinary(part)
-            self[part] = pack_ids(f"<{len(ids)}I", *ids)
-        return [b"".join(map(self.__getitem__, cut)) for cut in parts]
+    return tiktoken.Encoding("plain", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}), special
 
 
-@lru_cache(maxsize=1)
-def _token_ids(path: str) -> TokenIds:
-    """What a worker has encoded so far, kept from task to task."""
-    return TokenIds(path)
+def token_ids(text: str, path: str) -> bytes:
+    """The ids of a text under the tokenizer file at ``path``, as little-endian 32-bit integers."""
+    plain, special = _plain(path)
+    if any(s in text for s in special):
+        return np.array(_tokenizer(path).encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    return plain.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
 
 
 def difference(sizes: np.ndarray, windows: int) -> np.ndarray:
@@ -161,7 +131,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
     table gives no pieces.  ``sequence_id`` is unique, not gapless.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, waiting = _token_ids(tokenizer_path), []
+        waiting: list[tuple] = []
         sequence = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 36
         end = np.array([end_id], "<u4").tobytes()
 
@@ -182,9 +152,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
         for batch in batches:
             key_type = batch.schema.field("key").type
             for rows in slices(batch, "text", SLICE_BYTES):
-                texts = [t or "" for t in rows.column("text").to_pylist()]
-                for name, tokens in zip(rows.column("key").to_pylist(), ids.of(texts)):
-                    waiting.append((name, tokens + end))
+                for name, value in zip(rows.column("key").to_pylist(), rows.column("text").to_pylist()):
+                    waiting.append((name, token_ids(value or "", tokenizer_path) + end))
                     if len(waiting) >= group:
                         yield packed()
         if waiting:

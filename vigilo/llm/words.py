@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes hashed in one numpy step; bounds the memory of a task, not the length of a text.
-STEP_BYTES = 1 << 21
+STEP_BYTES = 1 << 19
 
 _RNG = np.random.default_rng(20240601)
 _WORD = np.ones(256, bool)
@@ -133,7 +133,7 @@ def shingles(words: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray,
     return (np.concatenate(parts) if parts else grams), np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64)
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", most: int = 8 * STEP_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str = "text", most: int = 16 << 20) -> Iterator[pa.RecordBatch]:
     """Cuts a batch into runs of rows with about ``most`` bytes of text each; a longer text is a run of its own."""
     if not batch.num_rows:
         return
