@@ -37,7 +37,7 @@ __all__ = [
     "match_replica_sync", "match_replica_stream", "stream_isp_daily_counts", "stream_trailing_compliance",
     "stream_restate_views", "stream_peer_dedup", "match_daily_export", "estimate_docs_load", "site_ranking_publish",
     "p2p_dashboard_backfill", "daily_dashboard_refresh", "monthly_report_pack", "quality_monitor_daily",
-    "discovery_listing", "page_rank_extract", "alert_counts",
+    "discovery_listing", "page_rank_extract", "alert_counts", "host_utilisation", "check_error_rate",
 ]
 
 REPORT_MONTH = "2024-06"
@@ -411,20 +411,28 @@ def discovery_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.discovery_listing(_tables(spark, data_dir))
 
 
-# Where a stored rank page states the rank digits and the top country.
-RANK_PATTERN = r"(?i)global rank[^0-9<]{0,20}#?([0-9][0-9,]*)"
-COUNTRY_PATTERN = r"(?i)top country[^A-Za-z<]{0,20}([A-Za-z]{2})\b"
+# Rank pages state the rank on the line after its heading, and the top country as the first area of a map.
+RANK_PATTERN = r"<!-- traffic rank -->[^\n]*\n\s*([0-9][0-9,]*)"
+COUNTRY_PATTERN = r'map\.areas=\[\s*\{title:"([^:"]*):'
 
 
 def page_rank_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrichment.extract_page_fields(_tables(spark, data_dir).read("pages"), RANK_PATTERN, COUNTRY_PATTERN)
+    return enrichment.extract_page_fields(_tables(spark, data_dir).read("saved_pages"), RANK_PATTERN, COUNTRY_PATTERN)
 
 
-# Monitoring pages list one alert per list item; answered ones link to their ticket; the footer starts the page end.
-ALERT_MARKER = "<li>"
-UNANSWERED_MARKER = "<li><a href=\"/"
-ALERT_STOP = "</nav>"
+# Monitor pages mark each alert as unanswered or answered; what follows the heading lists other things.
+UNANSWERED, ANSWERED, ALERT_STOP = "未响应", "已响应", "Active down"
 
 
 def alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return operations.alert_counts(_tables(spark, data_dir).read("pages"), ALERT_MARKER, UNANSWERED_MARKER, ALERT_STOP)
+    return operations.alert_counts(_tables(spark, data_dir).read("saved_pages"), UNANSWERED, ANSWERED, ALERT_STOP)
+
+
+def host_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return operations.host_utilisation(t.read("host_metrics"), t.read("hosts"))
+
+
+def check_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return quality.check_error_rate(quality.error_samples(t.read("host_metrics"), t.read("hosts")), "2025-01-01 00:00:00")

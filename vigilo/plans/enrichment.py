@@ -131,9 +131,9 @@ def estimate_splice(t: Tables, cutover: str) -> DataFrame:
 
 def extract_page_fields(pages: DataFrame, rank_pattern: str, country_pattern: str,
                         default_country: str = "unknown") -> DataFrame:
-    """Traffic rank digits and top country pulled out of stored pages; a miss gives NULL rank and the default country."""
+    """Traffic rank and top country of stored rank pages; a miss gives NULL rank and the default country."""
     digits = F.regexp_replace(F.regexp_extract("html", rank_pattern, 1), ",", "")
-    country = F.upper(F.regexp_extract("html", country_pattern, 1))
-    return pages.select("page_id", "url",
-                        F.when(digits != "", F.try_to_number(digits, F.lit("9" * 19))).cast("bigint").alias("rank"),
-                        F.when(country != "", country).otherwise(F.lit(default_country)).alias("top_country"))
+    country = F.initcap(F.trim(F.regexp_extract("html", country_pattern, 1)))
+    return pages.where(norm("kind") == "rank").select(
+        "saved_id", "site_id", "saved_at", digits.try_cast("bigint").alias("rank"),
+        F.when(country != "", country).otherwise(F.lit(default_country)).alias("top_country"))

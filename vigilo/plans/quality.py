@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilo.functions.columns import business_day
+from vigilo.functions.columns import business_day, norm
 from vigilo.plans.common import HOSTING, infringing
 from vigilo.plans.daily import daily_units, unit_events
 from vigilo.sources.tables import Tables
@@ -149,6 +149,13 @@ def profile_tables(t: Tables, names: list[str] = INPUT_TABLES) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def error_samples(samples: DataFrame, inventory: DataFrame) -> DataFrame:
+    """``service, ts, error_rate`` from host readings; hosts that the inventory no longer lists form the service ``unlisted``."""
+    services = inventory.where(F.col("host").isNotNull()).dropDuplicates(["host"]).select("host", norm("service").alias("service"))
+    return (samples.where(norm("metric") == "error.rate").join(services, "host", "left")
+            .select(F.coalesce("service", F.lit("unlisted")).alias("service"), F.col("sampled_at").alias("ts"), F.col("value").alias("error_rate")))
+
+
 def check_error_rate(samples: DataFrame, as_of: str, lookback_minutes: int = 10, low: float = 0.05,
                      high: float = 1.0) -> DataFrame:
     """Per service: samples of the last ``lookback_minutes`` before ``as_of`` whose error rate is in ``[low, high]``.

@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from vigilo.functions.columns import ts_lit
 from vigilo.plans.common import HOSTING, infringing
-from vigilo.sources.io import replace_periods
+from vigilo.sources.io import not_there, replace_periods
 from vigilo.sources.tables import Tables, clean_sites, latest_versions, stream_parquet
 from vigilo.streaming import replica
 from vigilo.streaming.store import BatchLog
@@ -161,8 +162,10 @@ def stream_restate_views(spark: SparkSession, source_path: str, root: str, horiz
     _run(_source(spark, source_path, files_per_batch), handle, f"{root}/checkpoint")
     try:
         daily = spark.read.schema(DAILY).parquet(daily_path)
-    except Exception:  # nothing was kept
-        daily = spark.createDataFrame([], DAILY)
+    except AnalysisException as error:
+        if not not_there(error):
+            raise
+        daily = spark.createDataFrame([], DAILY)  # nothing was kept
     return daily.select("match_id", "day", "max_reading", "gained")
 
 
