@@ -26,6 +26,7 @@ TRAINING_ROWS = 200_000
 VOCABULARY, SIGNIFICANT = 512, 20.0
 _DISCOUNT = 0.75
 _SLICE_BYTES = 4 << 20
+_SCORED_BYTES = 1 << 20
 
 
 @dataclass
@@ -172,7 +173,7 @@ def _ratios(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame
     """``ratio``, the mean log-likelihood ratio per word of every text, with the columns ``keep``."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, "text", _SLICE_BYTES):
+            for rows in slices(batch, "text", _SCORED_BYTES):
                 yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in keep), pa.array(_mean_ratios(rows.column("text"), model))], names=[*keep, "ratio"])
 
     source = docs.select(*keep, "text")
@@ -191,7 +192,7 @@ def keep_ordinary(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     """The rows of ``docs``, all columns, that ``score`` doesn't predict to be toxic."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, text, _SLICE_BYTES):
+            for rows in slices(batch, text, _SCORED_BYTES):
                 yield rows.filter(pa.array(_mean_ratios(rows.column(text), model) < model.threshold))
 
     return docs.mapInArrow(scan, docs.schema)
