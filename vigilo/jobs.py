@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilo.functions.periods import Period, business_month, month_period, trailing_year
-from vigilo.plans import compliance, daily, enrichment, operations, pipelines, quality, rankings
+from vigilo.plans import compliance, daily, enrichment, marts, operations, pipelines, quality, rankings
 from vigilo.session import prepare, work_dir
 from vigilo.streaming import jobs as streams
 from vigilo.streaming import replica
-from vigilo.sources.tables import Tables
+from vigilo.sources.tables import Tables, current_matches
 
 __all__ = [
     "site_ranking_monthly", "site_ranking_trailing_year",
@@ -38,6 +38,7 @@ __all__ = [
     "stream_restate_views", "stream_peer_dedup", "match_daily_export", "estimate_docs_load", "site_ranking_publish",
     "p2p_dashboard_backfill", "daily_dashboard_refresh", "monthly_report_pack", "quality_monitor_daily",
     "discovery_listing", "page_rank_extract", "alert_counts", "host_utilisation", "check_error_rate",
+    "reappearance_after_removal", "lifetime_views", "dashboard_restatement", "all_channel_site_mart",
 ]
 
 REPORT_MONTH = "2024-06"
@@ -436,3 +437,25 @@ def host_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return quality.check_error_rate(quality.error_samples(t.read("host_metrics"), t.read("hosts")), "2025-01-01 00:00:00")
+
+
+def reappearance_after_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.reappearance_after_removal(_tables(spark, data_dir))
+
+
+def lifetime_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return marts.lifetime_views(t, marts.archive_views(t, work_dir(spark, "opening-views"), "2024-01-01"), "2024-01")
+
+
+def dashboard_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title fact as published from what had arrived by July 2024, then restated with all later arrivals."""
+    t, root, published = _tables(spark, data_dir), work_dir(spark, "title-fact"), "2024-07-01 00:00:00"
+    matches = t.read("matches")
+    marts.publish_title_fact(t.using(current_matches(matches.where(matches.loaded_at < published))), f"{root}/fact")
+    return marts.restate_title_fact(t, f"{root}/fact", f"{root}/run", published)
+
+
+def all_channel_site_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "site-mart")
+    return marts.publish_all_channel_sites(_tables(spark, data_dir), f"{root}/live", f"{root}/snapshots", REPORT_MONTH, tenant=TENANT)
