@@ -457,5 +457,7 @@ def dashboard_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_channel_site_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = work_dir(spark, "site-mart")
-    return marts.publish_all_channel_sites(_tables(spark, data_dir), f"{root}/live", f"{root}/snapshots", REPORT_MONTH, tenant=TENANT)
+    t, root = _tables(spark, data_dir), work_dir(spark, "site-mart")
+    t.current_matches().write.parquet(f"{root}/current_matches")  # every channel and period reads it
+    t = t.using(spark.read.parquet(f"{root}/current_matches"))
+    return marts.publish_all_channel_sites(t, f"{root}/live", f"{root}/snapshots", REPORT_MONTH, tenant=TENANT)
