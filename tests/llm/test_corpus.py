@@ -49,6 +49,17 @@ def test_similar_documents_match_brute_force(docs, corpus, monkeypatch, part):
     assert {r["doc_id"]: r["component_id"] for r in found} == label
 
 
+def test_long_near_copies_meet_across_parts(docs, monkeypatch):
+    monkeypatch.setattr(similar, "PART", 20)
+    monkeypatch.setattr(similar, "PIVOTS", 1)
+    rows = []
+    for k in range(6):
+        text = [f"w{k}-{i}" for i in range(11_000)]
+        rows += [(2 * k, " ".join(text)), (2 * k + 1, " ".join(text[:-1] + ["other"]))]
+    found = similar.similar_documents(docs(rows)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {k: k - k % 2 for k, _ in rows}
+
+
 def test_repeats_match_brute_force(docs, corpus):
     seen, expected = {}, set()
     for k, text in corpus:

@@ -258,16 +258,19 @@ def _similar_links(sets: DataFrame, percent: int) -> DataFrame:
     keys = sets.select("doc", "n", F.explode("keys").alias("key"))
     firsts = keys.groupBy("key").agg(F.min("doc").alias("region"), F.count(F.lit(1)).alias("rows")).where("rows > 1").select("key", "region")
     members = stored(keys.join(firsts, "key").select("region", "doc", "n").distinct(), "regions")
-    sizes = members.groupBy("region").agg(F.greatest(F.ceil(F.count(F.lit(1)) / PART), F.ceil(F.sum("n") / (PART * 1000))).cast("int").alias("parts"))
-    placed = members.join(sizes, "region").withColumn("part", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int")).drop("n")
+    portions = F.greatest(F.ceil(F.count(F.lit(1)) / PART), F.ceil(F.sum("n") / (PART * 1000))).cast("int")
+    sizes = members.groupBy("region").agg(portions.alias("parts"), F.count(F.lit(1)).alias("rows"))
+    placed = members.join(sizes, "region").withColumn("part", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int"))
     large = placed.where("parts > 1")
     sampled = members.join(sizes.where("parts = 1"), "region").select("region", "doc", "n").join(sets.select("doc", "sample"), "doc")
     small = sampled.repartition("region").sortWithinPartitions("region").mapInArrow(_pruner(percent), "region long, doc long")
-    # The pivots of a large region go to all its parts; which they are depends on a hash of the document alone.
-    pivot = F.pmod(F.xxhash64("doc", F.lit("pivot")), F.col("parts") * PART) < PIVOTS
+    # The pivots of a large region go to all its parts: its first document, so that no part is without one, and others by
+    # a hash, as many as about double a part of long documents at most.
+    share = F.least(PIVOTS / F.col("rows"), 1 / F.col("parts"))
+    pivot = (F.col("doc") == F.col("region")) | (F.pmod(F.xxhash64("doc", F.lit("pivot")), F.lit(1_000_000_007)) < share * 1_000_000_007)
     copies = large.where(pivot).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("pivot", F.lit(True))
-    small = small.withColumns({"parts": F.lit(1), "part": F.lit(0)})
-    groups = small.unionByName(large).withColumn("pivot", F.lit(False)).unionByName(copies)
+    placing = ["region", "part", "doc", "pivot"]
+    groups = small.withColumn("part", F.lit(0)).unionByName(large.select("region", "part", "doc")).withColumn("pivot", F.lit(False)).unionByName(copies.select(placing))
 
     def joined(rows: DataFrame) -> DataFrame:
         full = rows.select("region", "part", "doc", "pivot").join(sets.select("doc", "shingles"), "doc")
@@ -277,8 +280,9 @@ def _similar_links(sets: DataFrame, percent: int) -> DataFrame:
     # Documents that a large region's pivots don't reach meet each of its parts, in portions as large as a part.
     left = links.where("open is not null").select(F.col("open").alias("region"), F.col("a").alias("doc")).distinct()
     if not left.isEmpty():
-        counts = left.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("portions"))
-        left = left.join(counts, "region").join(sizes, "region").withColumn("portion", F.pmod(F.xxhash64("doc", F.lit("left")), F.col("portions")).cast("int"))
+        left = left.join(large.select("region", "doc", "n", "parts"), ["region", "doc"])
+        counts = left.groupBy("region").agg(portions.alias("portions"))
+        left = left.join(counts, "region").withColumn("portion", F.pmod(F.xxhash64("doc", F.lit("left")), F.col("portions")).cast("int"))
         there = left.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         all_parts = large.join(counts, "region").withColumn("portion", F.explode(F.sequence(F.lit(0), F.col("portions") - 1)))
         both = there.select("region", "doc", "part", "portion", "parts").unionByName(all_parts.select("region", "doc", "part", "portion", "parts"))
