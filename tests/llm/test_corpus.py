@@ -60,6 +60,19 @@ def test_long_near_copies_meet_across_parts(docs, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in found} == {k: k - k % 2 for k, _ in rows}
 
 
+def test_groups_joined_by_one_link_across_parts_are_one(docs, monkeypatch):
+    """Two equal groups whose only link lies between documents of different parts, for many places of the documents."""
+    monkeypatch.setattr(similar, "PART", 8)
+    monkeypatch.setattr(similar, "PIVOTS", 4)
+    rows = []
+    for k in range(0, 1200, 12):
+        text = [f"w{k}-{i}" for i in range(200)]
+        chain = [" ".join([f"x{i}" for i in range(n)] + text[n:]) for n in (0, 12, 24, 36)]
+        rows += [(k + i, chain[(0, 0, 0, 0, 0, 1, 2, 3, 3, 3, 3, 3)[i]] + f" end{i}") for i in range(12)]
+    found = similar.similar_documents(docs(rows)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {k: k - k % 12 for k, _ in rows}
+
+
 def test_repeats_match_brute_force(docs, corpus):
     seen, expected = {}, set()
     for k, text in corpus:

@@ -228,7 +228,8 @@ def _part_joiner(percent: int):
         reach: only these can have partners in other parts that matter.
         """
         def joined(rows: list[tuple]) -> tuple[list, list, list]:
-            rows = list({r[2]: r for r in sorted(rows, key=lambda r: (r[2], not r[3]))}.values())
+            # A pivot is in its own part twice; its row as a pivot counts, so that all parts choose the same main group.
+            rows = list({r[2]: r for r in sorted(rows, key=lambda r: (r[2], r[3]))}.values())
             docs = [r[2] for r in rows]
             roots = join_region([np.frombuffer(r[4], np.uint64) for r in rows], percent)
             a, b = docs[:], [docs[k] for k in roots]
