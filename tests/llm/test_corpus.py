@@ -73,7 +73,21 @@ def test_groups_joined_by_one_link_across_parts_are_one(docs, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in found} == {k: k - k % 12 for k, _ in rows}
 
 
-def test_repeats_match_brute_force(docs, corpus):
+def _with_shared_parts():
+    """Invented texts: pairs share 60 words whose middle 40 other texts have too, in other surroundings."""
+    random.seed(6)
+    word = lambda n: [f"w{random.randrange(5000)}" for _ in range(n)]
+    texts = []
+    for _ in range(30):
+        middle = word(40)
+        passage = word(10) + middle + word(10)
+        texts += [" ".join(word(30) + part + word(30)) for part in (middle, passage, middle, passage, middle, passage)]
+    return list(enumerate(texts))
+
+
+@pytest.mark.parametrize("shared", [False, True])
+def test_repeats_match_brute_force(docs, corpus, shared):
+    corpus = _with_shared_parts() if shared else corpus
     seen, expected = {}, set()
     for k, text in corpus:
         words = (text or "").lower().split()

@@ -4,9 +4,10 @@ Of all suffixes of a text (word by word) only those are kept that start at a
 minimiser: the position with the least hash of the next ``KEY`` words within
 every window of neighbouring positions.  Equal passages keep equal suffixes,
 whatever surrounds them.  Sorting brings suffixes with the same beginning
-together; neighbours are compared, and a match is extended to the left and to
-the right to its full length.  The first occurrence, by key and position, is
-the one that is not a repeat.
+together.  Of these, every passage of ``LEAST`` words around the beginning is
+looked up among those of all earlier ones, so a match is found whatever other
+texts share a part of it.  The first occurrence, by key and position, is the
+one that is not a repeat.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilo.llm.words import buffers, ngrams, row_of, slices, word_hashes
+from vigilo.llm.words import buffers, mix, ngrams, row_of, slices, word_hashes
 
 #: Words of the shortest repeat, of a suffix's key, and positions in a window: a repeat has a kept suffix within its first ``WINDOW`` positions.
 LEAST, KEY = 50, 25
@@ -43,30 +44,49 @@ class Suffixes:
     def take(self, rows: np.ndarray) -> Suffixes:
         return Suffixes(self.suffix[rows], self.doc[rows], self.at[rows], self.before[rows], self.after[rows])
 
-    def joined(self, other: Suffixes) -> Suffixes:
-        return Suffixes(*(np.concatenate([getattr(self, c), getattr(other, c)]) for c in ("suffix", "doc", "at", "before", "after")))
+    def joined(self, *others: Suffixes) -> Suffixes:
+        return Suffixes(*(np.concatenate([getattr(s, c) for s in (self, *others)]) for c in ("suffix", "doc", "at", "before", "after")))
 
-    def repeats(self) -> tuple[np.ndarray, np.ndarray]:
-        """For rows sorted by suffix, document and position: which repeat an earlier one, and start, end and earlier document of the match."""
+    def repeats(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For rows sorted by suffix, document and position: which repeat an earlier one, start, end and earlier document of the match, and which have a passage that no earlier one has."""
         n = len(self.suffix)
-        new = np.r_[True, self.suffix[1:] != self.suffix[:-1]] if n else np.zeros(0, bool)
-        heads = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-        spans = np.zeros((n, 3), np.int64)
-        length = np.zeros(n, np.int64)
-        for earlier in (heads, np.maximum(np.arange(n) - 1, 0)):
-            rows = np.flatnonzero(~new & ((earlier != heads) | (earlier is heads)))
-            left, right = (_agreeing(side[rows], side[earlier[rows]]) for side in (self.before, self.after))
-            better = left + KEY + right > length[rows]
-            rows, left, right = rows[better], left[better], right[better]
-            length[rows] = left + KEY + right
-            spans[rows] = np.stack([self.at[rows] - left, self.at[rows] + KEY + right, self.doc[earlier[rows]]], axis=1)
-        return length >= LEAST, spans
-
-
-def _agreeing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The number of equal words before the first difference; 0 marks the end of a text."""
-    same = (a == b) & (a != 0)
-    return np.where(same.all(axis=1), same.shape[1], same.argmin(axis=1))
+        same = self.suffix[1:] == self.suffix[:-1]
+        several = np.flatnonzero(np.r_[False, same] | np.r_[same, False]) if n else np.zeros(0, int)
+        repeated, fresh, spans = np.zeros(n, bool), np.ones(n, bool), np.zeros((n, 3), np.int64)
+        if not len(several):
+            return repeated, spans, fresh
+        doc, at = self.doc[several], self.at[several]
+        before, after = _beginnings(self.before[several]), _beginnings(self.after[several])
+        key = mix(self.suffix[several].view(np.uint64))
+        least, most, first = np.full(len(at), _SIDE + 1), np.full(len(at), -1), np.full(len(at), np.iinfo(np.int64).max)
+        new = np.zeros(len(at), bool)
+        for left in range(_SIDE + 1):  # the passage that starts so many words before the key
+            right = _SIDE - left
+            there = np.ones(len(at), bool)
+            if left:
+                there &= self.before[several, left - 1] != 0
+            if right:
+                there &= self.after[several, right - 1] != 0
+            rows = np.flatnonzero(there)
+            _, firsts, group = np.unique(mix(key[rows] + before[left][rows] * np.uint64(3) + after[right][rows] * np.uint64(5)), return_index=True, return_inverse=True)
+            earlier = firsts[group]
+            again = earlier != np.arange(len(rows))
+            new[rows[~again]] = True
+            rows, earlier = rows[again], rows[earlier[again]]
+            least[rows], most[rows] = np.minimum(least[rows], left), left
+            first[rows] = np.minimum(first[rows], doc[earlier])
+        found = most >= 0
+        repeated[several], fresh[several] = found, new
+        spans[several[found]] = np.stack([at - most, at - least + LEAST, first], axis=1)[found]
+        return repeated, spans, fresh
+
+
+def _beginnings(side: np.ndarray) -> list[np.ndarray]:
+    """The hash of the first 0, 1, 2 ... words of each row."""
+    found = [np.zeros(len(side), np.uint64)]
+    for column in side.T:
+        found.append(mix(found[-1] * np.uint64(7) + column.astype(np.uint64)))
+    return found
 
 
 def suffixes(texts: pa.Array, docs: np.ndarray) -> Suffixes:
@@ -118,19 +138,28 @@ def _batch(found: Suffixes | None, doc: np.ndarray, spans: np.ndarray) -> pa.Rec
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans that repeat within a slice of documents, and the suffixes that are still to be compared with other slices.
 
-    However often a passage occurs, few of its suffixes leave a slice.
+    A suffix stays behind when others of the slice have all passages around it.
     """
     for batch in batches:
         for rows in slices(batch, "text", _SLICE_BYTES):
             found = suffixes(rows.column("text"), rows.column("doc").to_numpy(zero_copy_only=False))
             found = found.take(np.lexsort((found.at, found.doc, found.suffix)))
-            repeated, spans = found.repeats()
-            yield _batch(found.take(np.flatnonzero(~repeated)), *_merged(found.doc[repeated], spans[repeated]))
+            repeated, spans, fresh = found.repeats()
+            yield _batch(found.take(np.flatnonzero(fresh)), *_merged(found.doc[repeated], spans[repeated]))
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compares sorted suffixes with their neighbours, across the batches that they come in; passes spans on."""
-    last: Suffixes | None = None
+    """Compares sorted suffixes with all earlier ones of the same key, across the batches that they come in; passes spans on."""
+    def compared() -> pa.RecordBatch:
+        nonlocal last, waiting
+        old, found = len(last.suffix), last.joined(*waiting)
+        repeated, spans, fresh = found.repeats()
+        repeated[:old] = False
+        last, waiting = found.take(np.flatnonzero(fresh & (found.suffix == found.suffix[-1]))), []
+        return _batch(None, *_merged(found.doc[repeated], spans[repeated]))
+
+    last = Suffixes(*[np.zeros(0, np.int64)] * 3, *[np.zeros((0, _SIDE), "<u2")] * 2)
+    waiting: list[Suffixes] = []
     for batch in batches:
         whole = batch.column("suffix").is_valid()
         ready, rows = batch.filter(pa.array(~np.asarray(whole))), batch.filter(whole)
@@ -138,14 +167,11 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not rows.num_rows:
             continue
         sides = [np.frombuffer(b"".join(rows.column(c).to_pylist()), "<u2").reshape(-1, _SIDE) for c in ("before", "after")]
-        found = Suffixes(*(rows.column(c).to_numpy() for c in ("suffix", "doc", "start")), *sides)
-        old = 0 if last is None else len(last.suffix)
-        found = found if last is None else last.joined(found)
-        repeated, spans = found.repeats()
-        repeated[:old] = False
-        yield _batch(None, *_merged(found.doc[repeated], spans[repeated]))
-        first = int(np.searchsorted(found.suffix, found.suffix[-1]))
-        last = found.take(np.unique([first, len(found.suffix) - 1]))
+        waiting.append(Suffixes(*(rows.column(c).to_numpy() for c in ("suffix", "doc", "start")), *sides))
+        if sum(len(w.suffix) for w in waiting) >= len(last.suffix):  # a key of many rows isn't gone through again for each batch
+            yield compared()
+    if waiting:
+        yield compared()
 
 
 def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
