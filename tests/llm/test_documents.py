@@ -80,6 +80,14 @@ def test_main_text_of_odd_pages(spark):
     assert found[2]["text"] == found[3]["text"] == ""
 
 
+@pytest.mark.parametrize("before", [
+    "<html><head><title>T</title><meta charset=utf-8><script>x</script>", "<html><head><title>T</head>", "<div><button>Menu</div>", "<button>Menu", "<div><button>Menu</div><button>Share</button>",
+    "<select><option>One<option>Two", "<object data=x>", "<svg><g><path d=x /></g>", "<noscript>", "<button><div>Menu</div></button>", "<object><p>Old</p><object><p>x</p></object></object>"])
+def test_text_behind_silent_elements_stays(before):
+    page = main_text.parse(before + "<article><p>One two three.</p></article><button>Share</button>")
+    assert [text for _, text in page.blocks] == ["One two three."]
+
+
 def test_marginals_are_exact():
     model, page = main_text.MainTextModel(), main_text.parse("<div>a, b.<p>Text</p><ul><li>x</li></ul></div>")
     weights = {}

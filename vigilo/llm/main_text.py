@@ -26,7 +26,9 @@ _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^'\">
 _ATTRIBUTE = re.compile(r"""([\w-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 _NAMES = re.compile(r"[A-Z]?[a-z]+")
 #: Elements whose content is never text of the page.
-SILENT = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "textarea", "select", "button", "object"}
+SILENT = {"script", "style", "noscript", "template", "title", "svg", "iframe", "textarea", "select", "button", "object"}
+#: Those of them in which tags are text, so that nothing but their end tag ends them.
+_RAW = {"script", "style", "title", "iframe", "textarea"}
 #: Elements within a line of text; all others start and end blocks.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "input", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -36,6 +38,9 @@ _ENDS = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "d
          "th": {"td", "th", "p"}, "option": {"option"}}
 _CLOSES_P = {"address", "article", "aside", "blockquote", "div", "dl", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "nav", "ol",
              "pre", "section", "table", "ul"}
+#: Where a silent element without an end tag is over: at the next start or end of a block.
+_BLOCK = re.compile(rf"</?(?:{'|'.join(sorted((_CLOSES_P | set(_ENDS) | {'body', 'details', 'figure'}) - {'option'}))})(?=[\s/>])", re.I)
+_HEAD_OVER = re.compile(r"</head\s*>|(?=<body\b)", re.I)
 
 
 @dataclass
@@ -56,10 +61,48 @@ class Page:
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
+def _after_raw(source: str, at: int, name: str) -> int:
+    """Where an element whose tags are text is over; one without an end tag takes the rest of the head, or of the page."""
+    over = re.compile(rf"</{name}\s*>", re.I).search(source, at) or _HEAD_OVER.search(source, at)
+    return over.end() if over else len(source)
+
+
+def _closed(source: str) -> dict[int, int]:
+    """Where the silent elements that have an end tag of their own are over, by the end of their start tag."""
+    over, open_tags, count, at = {}, [], defaultdict(int), 0
+
+    def close(name: str) -> int:
+        while True:
+            found, start = open_tags.pop()
+            count[found] -= 1
+            if found == name:
+                return start
+
+    while tag := _TAG.search(source, at):
+        at = tag.end()
+        name = (tag[2] or "br").lower()
+        if name in INLINE or name in _EMPTY or (not tag[1] and tag[3].endswith("/")):
+            continue
+        if name in _RAW:
+            at = at if tag[1] else _after_raw(source, at, name)
+        elif tag[1]:
+            if count[name]:
+                start = close(name)
+                if name in SILENT:
+                    over[start] = at
+        else:
+            if name in ("button", "select") and count[name]:  # these don't hold one another
+                close(name)
+            open_tags.append((name, at))
+            count[name] += 1
+    return over
+
+
 def parse(source: str) -> Page:
     """The block tree of a page; unclosed, stray and unfinished tags are tolerated as browsers do."""
     page, open_tags, text = Page(), [("page", 0)], []
     at, links = 0, 0
+    closed: dict[int, int] | None = None
 
     def end_block() -> None:
         line = " ".join(html.unescape("".join(text)).split())
@@ -87,8 +130,15 @@ def parse(source: str) -> Page:
         name = tag[2].lower()
         if name in SILENT:
             if not tag[1] and not tag[3].endswith("/"):
-                over = re.compile(rf"</{name}\s*>" + (r"|(?=<body\b)" if name == "head" else ""), re.I).search(source, at)
-                at = over.end() if over else len(source)
+                if name in _RAW:
+                    at = _after_raw(source, at, name)
+                    continue
+                closed = _closed(source) if closed is None else closed
+                if at in closed:
+                    at = closed[at]
+                else:
+                    block = _BLOCK.search(source, at)
+                    at = block.start() if block else len(source)
             continue
         if name in INLINE:
             if name == "a":
@@ -104,7 +154,7 @@ def parse(source: str) -> Page:
         ends = _ENDS.get(name, {"p"} if name in _CLOSES_P else ())
         while len(open_tags) > 1 and open_tags[-1][0] in ends:
             close(len(open_tags) - 1)
-        if name in _EMPTY or name == "html":
+        if name in _EMPTY or name in ("html", "head"):  # what may stand in a head is silent or empty
             continue
         attributes = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(tag[3])} if "=" in tag[3] else {}
         parent = open_tags[-1][1]
