@@ -118,3 +118,20 @@ def test_fingerprints_estimate_jaccard(docs):
     assert abs(found[1, 2] - 356 / 401) < 0.12 and found[1, 3] < 0.05 and found[1, 6] == 1 and found[1, 4] == 0
     links = {(r["doc_id"], r["first"]) for r in fingerprints.near_duplicates(rows).collect()}
     assert links == {(2, 1), (6, 1)}
+
+
+def test_near_duplicates_match_brute_force(docs):
+    """Invented texts: many lack a different part of one text each, so none is similar enough to it, but its near copy is."""
+    random.seed(3)
+    word = lambda n: [f"w{random.randrange(10**6)}" for _ in range(n)]
+    text, rows = word(400), []
+    for k in range(80):
+        at = random.randrange(335)
+        rows.append((k, " ".join(text[:at] + word(65) + text[at + 65:])))
+    rows += [(80, " ".join(text)), (81, " ".join(text[:-5] + word(5)))]
+    grams = {k: {tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for k, t in rows}
+    like = lambda a, b: len(grams[a] & grams[b]) / len(grams[a] | grams[b])
+    expected = {b for b in grams for a in grams if a < b and like(a, b) >= 0.8}
+    found = fingerprints.near_duplicates(docs(rows)).collect()
+    assert {r["doc_id"] for r in found} == expected == {81}
+    assert all(r["first"] < r["doc_id"] and abs(r["similarity"] - like(r["first"], r["doc_id"])) < 1e-9 for r in found)

@@ -14,10 +14,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from vigilo.llm.storage import stored
 from vigilo.llm.words import buffers, mix, shingle_runs, shingles, slices, word_hashes
 
 #: Words in a shingle, permutations in a fingerprint, values in a band.
@@ -84,20 +85,31 @@ def likeness(a: Column, b: Column) -> Column:
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8, words: int = WORDS) -> DataFrame:
     """``key``, ``first`` and ``similarity``: documents whose shingle sets are at least ``least`` similar to those of an earlier one.
 
-    Documents with an equal band meet in one bucket and are compared with the bucket's smallest key, so a bucket of
-    any size gives one pair per document.  Rows with null keys and texts without words have no duplicates.
+    Documents with an equal band meet in one bucket.  All are compared with the bucket's smallest key, those still without
+    a match with the next two, then the next four and so on, so a bucket of near copies gives about one pair per document
+    and no document is left out before it has met all earlier ones.  ``first`` is one or more of the earlier documents, not
+    all.  Rows with null keys and texts without words have no duplicates.
     """
     source = docs.select(docs[key].alias("key"), docs[text].alias("text")).where(F.col("key").isNotNull())
     signed = fingerprint(source, {"text": "signature"}).where(F.col("signature") != F.lit(b"\xff" * 2 * PERMUTATIONS))
     bands = signed.select("key", F.explode(F.array(*(
         F.struct(F.lit(i).alias("band"), F.substring("signature", 2 * i + 1, 2 * BAND).alias("values")) for i in range(0, PERMUTATIONS, BAND)))).alias("b"))
-    buckets = bands.groupBy("b").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = bands.join(buckets, "b").where("key > first").select("key", "first").distinct()
-    sets = shingle_sets(source, words)
-    both = pairs.join(sets, "key").join(sets.select(F.col("key").alias("first"), F.col("shingles").alias("others")), "first")
+    order = Window.partitionBy("b").orderBy("key")
+    placed = bands.distinct().withColumns({"place": F.row_number().over(order), "n": F.count(F.lit(1)).over(Window.partitionBy("b"))})
+    members = stored(placed.where("n > 1").drop("n"), "buckets")
+    sets = stored(shingle_sets(source, words), "shingle-sets")
     common = F.size(F.array_intersect("shingles", "others"))
     similarity = common / (F.size("shingles") + F.size("others") - common)
-    return both.select(F.col("key").alias(key), "first", similarity.alias("similarity")).where(F.col("similarity") >= least)
+    found, waiting, place = None, members, 1
+    while found is None or not waiting.isEmpty():
+        firsts = members.where(F.col("place").between(place, 2 * place - 1)).select("b", F.col("key").alias("first"))
+        pairs = waiting.join(firsts, "b").where("key > first").select("key", "first").distinct()
+        both = pairs.join(sets, "key").join(sets.select(F.col("key").alias("first"), F.col("shingles").alias("others")), "first")
+        new = stored(both.select("key", "first", similarity.alias("similarity")).where(F.col("similarity") >= least), "near-duplicates")
+        found = new if found is None else found.unionByName(new)
+        place *= 2
+        waiting = stored(waiting.where(F.col("place") > place).join(new.select("key").distinct(), "key", "left_anti"), "waiting")
+    return found.withColumnRenamed("key", key)
 
 
 def shingle_sets(docs: DataFrame, words: int = WORDS) -> DataFrame:
