@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilo.llm import decontamination, language, main_text, packing, repeats, shards, similar, token_counts, toxicity
+from vigilo.llm import collocations, decontamination, language, main_text, negatives, packing, repeats, shards, similar, token_counts, toxicity
+from vigilo.llm.storage import small_batches
 
 __all__ = ["toxicity_scores", "document_tokens", "document_languages", "document_shards", "packed_sequences", "page_texts",
-           "repeated_passages", "similar_groups", "benchmark_leaks"]
+           "repeated_passages", "similar_groups", "benchmark_leaks", "hard_negatives", "phrase_collocations"]
 
 #: Equal shards that documents are dealt to.
 SHARDS = 8
@@ -80,3 +81,19 @@ def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the passage and how well it fits."""
     return decontamination.find_leaks(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of another label that score close to the best rows of the same label, for every hundredth vector.
+
+    Every seventh vector has moved on to the next of the ten labels.
+    """
+    items = _read(spark, data_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(items.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together far more often than apart."""
+    small_batches(spark)
+    return collocations.collocations(_read(spark, data_dir, "documents"))
