@@ -23,7 +23,9 @@ from vigilo.llm.storage import stored
 from vigilo.llm.words import buffers, slices
 
 #: Bytes of text whose windows are counted at once (a longer stretch without punctuation is counted whole).
-STEP_BYTES = 4 << 20
+STEP_BYTES = 8 << 20
+#: Counts of single words that a task adds up before it passes them on.
+HELD_WORDS = 1_000_000
 #: Groups in which the best phrases of a language are first chosen, so that no task ranks a whole language.
 RANKED_APART = 64
 
@@ -75,10 +77,15 @@ def _windows(raw: np.ndarray, kinds: np.ndarray, starts_of_texts: np.ndarray) ->
 def _window_counts(docs: DataFrame) -> DataFrame:
     """``head`` (one or two words, a line break, the language), ``tail`` (a third word or empty) and ``n``, summed within each step.
 
-    Rows with one word count all its occurrences; the row without a word counts all words.
+    Rows with one word count all its occurrences, summed up over many steps; the row without a word counts all words.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        single: list[pa.Table] = []
         for batch in batches:
+            if sum(map(len, single)) > HELD_WORDS:
+                single = [summed(single)]
+                if len(single[0]) > HELD_WORDS // 2:
+                    yield from single.pop().to_batches()
             for rows in slices(batch, "text", STEP_BYTES):
                 for lang in pc.unique(rows.column("lang")).to_pylist():
                     raw, bounds = buffers(rows.filter(pc.equal(rows.column("lang"), lang)).column("text"))
@@ -92,8 +99,13 @@ def _window_counts(docs: DataFrame) -> DataFrame:
                         thirds = pa.concat_arrays([pa.array([""]), words])
                         pairs = pc.binary_join_element_wise(words.take(pa.array(found[:, 0])), marked.take(pa.array(found[:, 1] - 1)), " ")
                         yield pa.RecordBatch.from_arrays([pairs, thirds.take(pa.array(found[:, 2])), pa.array(m)], names=["head", "tail", "n"])
-                        yield pa.RecordBatch.from_arrays([pa.concat_arrays([marked, pa.array([mark])]), pa.array([""] * (len(words) + 1)),
-                                                          pa.array(np.append(n, n.sum()))], names=["head", "tail", "n"])
+                        single.append(pa.table({"head": pa.concat_arrays([marked, pa.array([mark])]), "n": np.append(n, n.sum())}))
+        if single:
+            yield from summed(single).to_batches()
+
+    def summed(single: list[pa.Table]) -> pa.Table:
+        found = pa.concat_tables(t.select(["head", "n"]) for t in single).group_by("head", use_threads=False).aggregate([("n", "sum")])
+        return pa.table({"head": found["head"], "tail": pa.repeat("", len(found)), "n": found["n_sum"]})
 
     return docs.mapInArrow(count, "head string, tail string, n long")
 
