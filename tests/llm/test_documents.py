@@ -71,6 +71,16 @@ def test_toxic_words_are_learnt(docs, spark):
     assert toxicity.score(rows, nothing).agg({"predicted": "max"}).first()[0] == 0
 
 
+def test_a_toxic_word_of_few_texts_changes_a_score(docs, spark):
+    # Made-up words; "blorp" stands in three of the texts that the labels call toxic, "zork" in all others.
+    random.seed(4)
+    text = lambda *bad: " ".join([*random.choices(["la", "mi", "so", "re"], k=30), *bad])
+    rows = docs([(i, text(*([["zork"], ["blorp"]][i < 30] if i % 10 == 0 else []))) for i in range(600)] + [(900, text("blorp")), (901, text("other"))])
+    model = toxicity.learn(rows, spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(600)], "doc_id long, toxic int"))
+    found = {r["doc_id"]: r["score"] for r in toxicity.score(rows, model).collect()}
+    assert found[900] > found[901] and len(model.words) == 2
+
+
 def test_main_text_of_odd_pages(spark):
     page = ('<html><head><title>T</title><style>p{}</style></head><body><nav><a href="/">Home</a></nav><div class="ad">Buy now.</div><article><h1>Name</h1><p>One &amp;\n  two<br>three'
             '<p><b>Four. Five, six and seven.</article><div class="comments"><p>First!</p></div><footer>&copy; us</footer>')

@@ -1,17 +1,17 @@
 """Toxicity by class-conditional Kneser-Ney language models.
 
-Two bigram models, one of toxic and one of ordinary texts, share their
-vocabulary and the continuation counts of the whole corpus that they back
-off to.  A text's score compares the two log-likelihoods per word.  The
-vocabulary holds the words whose document frequencies differ between the
-classes; all other words are one common word to both models, so rare and
-neutral words say nothing about a text beyond its length.
+Two bigram models, one of toxic and one of ordinary texts, back off to word
+counts of the whole corpus that they share.  A text's score compares the two
+log-likelihoods per word.  Every word whose document frequencies differ
+between the classes beyond chance has counts of its own, however rare it is;
+the others are one common word to both models, so they say nothing about a
+text beyond its length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,8 @@ from vigilo.llm.words import LETTERS, buffers, row_of, slices, word_hashes
 
 #: About so many labelled rows (chosen by a hash of their key) teach the models.
 TRAINING_ROWS = 200_000
-#: Greatest vocabulary, and the least log-likelihood ratio (G squared) of a word's document frequencies.
-VOCABULARY, SIGNIFICANT = 512, 20.0
+#: Least log-likelihood ratio (G squared) of a word's document frequencies: about three toxic texts where a tenth is toxic.
+SIGNIFICANT = 10.0
 _DISCOUNT = 0.75
 _SLICE_BYTES = 4 << 20
 _SCORED_BYTES = 1 << 20
@@ -31,12 +31,34 @@ _SCORED_BYTES = 1 << 20
 
 @dataclass
 class ToxicityModel:
-    """Word hashes, ascending; log P(toxic) - log P(ordinary) of a word (column) after another (row), 0 the common word; threshold and width."""
+    """log P(toxic) - log P(ordinary) of a word after another; word 0 is the common one.
+
+    ``words`` are hashes, ascending.  ``pairs`` are the codes of the pairs seen in a labelled text, ascending, with their
+    ``ratios``; any other pair has ``before`` of its first word and ``after`` of its second.
+    """
 
     words: np.ndarray
+    pairs: np.ndarray
     ratios: np.ndarray
-    threshold: float
-    width: float
+    before: np.ndarray
+    after: np.ndarray
+    threshold: float = 0.0
+    width: float = 1.0
+
+    def of(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        codes = before * len(self.after) + word
+        out = np.full(len(codes), self._single(np.zeros(1, np.int64))[0])
+        told = np.flatnonzero(codes)
+        out[told] = self._single(codes[told])
+        return out
+
+    def _single(self, codes: np.ndarray) -> np.ndarray:
+        size = len(self.after)
+        other = self.before[codes // size] + self.after[codes % size]
+        if not len(self.pairs):
+            return other
+        at = np.minimum(np.searchsorted(self.pairs, codes), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == codes, self.ratios[at], other)
 
 
 def _ids(words: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
@@ -83,28 +105,48 @@ def _document_frequencies(labelled: DataFrame) -> DataFrame:
 
 
 def _telling_words(labelled: DataFrame, toxic: int, ordinary: int) -> np.ndarray:
-    """The words whose document frequencies differ most significantly between the classes."""
+    """All words whose document frequencies differ significantly between the classes."""
     share = toxic / (toxic + ordinary)
     a, b = F.col("toxic"), F.col("ordinary")
     part = lambda n, p: F.when(n > 0, n * F.log(n / ((a + b) * F.lit(p)))).otherwise(0.0)
     ratio = 2 * (part(a, share) + part(b, 1 - share))
-    top = _document_frequencies(labelled).withColumn("g", ratio).where(F.col("g") >= SIGNIFICANT).orderBy(F.desc("g"), "word").limit(VOCABULARY)
-    return np.sort(np.array([r["word"] for r in top.select("word").collect()], np.int64).view(np.uint64))
+    found = _document_frequencies(labelled).where(ratio >= SIGNIFICANT).select("word").toArrow()  # bounded by the labelled rows
+    return np.sort(found["word"].to_numpy().view(np.uint64))
+
+
+def _summed(rows: DataFrame, words: np.ndarray, code: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the texts' pairs, made from class, previous word and word, and how often each occurs; a task adds up its own first."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in batches:
+            for some in slices(batch, "text", _SLICE_BYTES):
+                row, before, word = _pairs(some.column("text"), words)
+                found, times = np.unique(code(some.column("toxic").to_numpy()[row], before, word), return_counts=True)
+                codes, place = np.unique(np.concatenate([codes, found]), return_inverse=True)
+                n = np.bincount(place, np.concatenate([n, times]), len(codes)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], names=["code", "n"])
+
+    found = rows.select("text", "toxic").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    return found["code"].to_numpy(), found["n"].to_numpy()
 
 
-def _kneser_ney(counts: np.ndarray, shared: np.ndarray) -> np.ndarray:
-    """P(word | previous word) from a class's bigram counts, backing off to its own and then the shared continuation counts."""
-    follows = (counts > 0).sum(axis=0)
-    own = (np.maximum(follows - _DISCOUNT, 0) + _DISCOUNT * max(1, (follows > 0).sum()) * shared) / max(1, follows.sum())
+def _kneser_ney(before: np.ndarray, word: np.ndarray, n: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """P(word | previous word) of the given pairs in one class, what each previous word leaves to others, and the word counts that it goes to.
+
+    Those back off from the class's own continuation counts to the ``shared`` ones.
+    """
+    size, seen = len(shared), n > 0
+    follows = np.bincount(word[seen], minlength=size)
+    own = np.maximum(follows - _DISCOUNT, 0) + _DISCOUNT * max(1, (follows > 0).sum()) * shared
     own /= own.sum()
-    total = counts.sum(axis=1, keepdims=True)
-    spare = _DISCOUNT * (counts > 0).sum(axis=1, keepdims=True)
-    return np.where(total > 0, (np.maximum(counts - _DISCOUNT, 0) + spare * own) / np.maximum(total, 1), own)
+    total, kinds = np.bincount(before, n, size), np.bincount(before[seen], minlength=size)
+    spare = np.where(total > 0, _DISCOUNT * kinds / np.maximum(total, 1), 1.0)
+    return np.maximum(n - _DISCOUNT, 0) / np.maximum(total[before], 1) + spare[before] * own[word], spare, own
 
 
 def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
           training_rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Models of the rows that ``labels`` marks 1 (toxic) or 0, and continuation counts of all ``docs``.
+    """Models of the rows that ``labels`` marks 1 (toxic) or 0, and word counts of all ``docs``.
 
     Of a larger ``labels``, about ``training_rows`` rows are used, chosen by a hash of their key; rows with a null
     key or mark are passed over, and a key marked both ways counts as toxic.  Without rows of both classes nothing
@@ -116,7 +158,7 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     if rows > training_rows:
         marks = marks.where(F.pmod(F.xxhash64(F.col("key"), F.lit("sample")), F.lit(1_000_000)) < int(1e6 * training_rows / rows))
     classes = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
-    nothing = ToxicityModel(np.zeros(0, np.uint64), np.zeros((1, 1)), 1.0, 1.0)
+    nothing = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0), np.zeros(1), np.zeros(1), 1.0)
     if not classes.get(0) or not classes.get(1):
         return nothing
     texts = docs.select(docs[key].alias("key"), docs[text].alias("text"))
@@ -130,24 +172,14 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     if not len(words):
         return nothing
     size = len(words) + 1
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch, "text", _SLICE_BYTES):
-                row, before, word = _pairs(rows.column("text"), words)
-                kind = np.array([2 if t is None else t for t in rows.column("toxic").to_pylist()], np.int64)[row]
-                codes, n = np.unique((kind * size + before) * size + word, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], names=["code", "n"])
-
-    everywhere = texts.join(F.broadcast(marks), "key", "left").select("text", "toxic")
-    grams = np.zeros(3 * size * size)
-    for r in everywhere.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).collect():  # pairs of the vocabulary
-        grams[r["code"]] = r["n"]
-    grams = grams.reshape(3, size, size)
-    follows = (grams.sum(axis=0) > 0).sum(axis=0) + 0.5
-    shared = follows / follows.sum()
-    model = ToxicityModel(words, np.log(_kneser_ney(grams[1], shared)) - np.log(_kneser_ney(grams[0], shared)), 0.0, 1.0)
-    return _calibrated(model, labelled)
+    codes, times = _summed(labelled, words, lambda toxic, before, word: (toxic.astype(np.int64) * size + before) * size + word)
+    pairs, place = np.unique(codes % (size * size), return_inverse=True)
+    counts = [np.bincount(place[k], times[k], len(pairs)) for k in (codes < size * size, codes >= size * size)]
+    everywhere, occurrences = _summed(texts.withColumn("toxic", F.lit(0)), words, lambda toxic, before, word: word)
+    shared = np.full(size, 0.5)
+    shared[everywhere] += occurrences
+    (a, a_spare, a_own), (b, b_spare, b_own) = (_kneser_ney(pairs // size, pairs % size, n, shared / shared.sum()) for n in counts)
+    return _calibrated(ToxicityModel(words, pairs, np.log(b) - np.log(a), np.log(b_spare) - np.log(a_spare), np.log(b_own) - np.log(a_own)), labelled)
 
 
 def _calibrated(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
@@ -159,14 +191,15 @@ def _calibrated(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
     errors[1:-1][values[1:] == values[:-1]] = len(marks) + 1
     cut = int(errors.argmin())
     low, high = values[max(0, cut - 1)], values[min(len(values) - 1, cut)]
-    return ToxicityModel(model.words, model.ratios, float(low + high) / 2, max(1e-4, float(high - low), float(values.std()) / 10))
+    return replace(model, threshold=float(low + high) / 2, width=max(1e-4, float(high - low), float(values.std()) / 10))
 
 
 def _mean_ratios(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     """The mean log-likelihood ratio per word; a text without words is as one of neutral words."""
     row, before, word = _pairs(texts, model.words)
     n = np.bincount(row, minlength=len(texts))
-    return np.where(n > 0, np.bincount(row, model.ratios[before, word], len(texts)) / np.maximum(n, 1), model.ratios[0, 0])
+    neutral = model.of(np.zeros(1, np.int64), np.zeros(1, np.int64))[0]
+    return np.where(n > 0, np.bincount(row, model.of(before, word), len(texts)) / np.maximum(n, 1), neutral)
 
 
 def _ratios(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
@@ -189,7 +222,7 @@ def score(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str
 
 
 def keep_ordinary(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns, that ``score`` doesn't predict to be toxic."""
+    """The rows of ``docs``, all columns, that ``score`` doesn't predict to be toxic; null and empty texts stay."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, text, _SCORED_BYTES):
