@@ -3,10 +3,13 @@
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from vigilo.llm import decontamination, repeats, similar
+from vigilo.llm.words import buffers, word_hashes
 
 
 def _grams(text, n):
@@ -129,3 +132,20 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
         docs = corpus_pipeline.stored(new, "test")
     assert 700 < docs.count() < 950
     assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).select("doc_id").distinct().count() == docs.count()
+
+
+def test_one_changed_word_ends_a_repeat_even_if_codes_collide(docs):
+    hashes, _ = word_hashes(*buffers(pa.array([" ".join(f"v{i}" for i in range(3000))])))
+    codes = (hashes >> np.uint64(48)).tolist()
+    first = next(i for i, c in enumerate(codes) if codes.index(c) != i)
+    pair = f"v{first}", f"v{codes.index(codes[first])}"
+    words = [f"w{i}" for i in range(60)]
+    rows = docs([(k, " ".join(words[:15] + [word] + words[15:])) for k, word in enumerate(pair)])
+    assert repeats.find_repeats(rows).count() == 0
+
+
+def test_short_items_are_listed_and_not_looked_for(docs, spark):
+    items = spark.createDataFrame([(1, "what is the capital of france"), (2, "yes"), (3, " "), (4, None), (5, "one two three four five six seven eight")], "item_id long, text string")
+    rows = docs([(1, "they asked what is the problem here today yes"), (2, "so one two three four five six seven eight nine"), (3, "one two three four five six seven")])
+    assert [(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(rows, items).collect()] == [(2, 5)]
+    assert {r["item_id"] for r in decontamination.too_short(items).collect()} == {1, 2}

@@ -21,6 +21,8 @@ from vigilo.llm.words import buffers, ngrams, slices, word_hashes
 SEED, RARE = 3, 2 / 3
 #: Least alignment score per word of the item: a match counts 1, a changed, added or missing word -0.5.
 LEAST = 0.5
+#: Least alignment score in words; items of fewer words are never found (``too_short`` lists them), for common phrases are no sign of a copy.
+LEAST_WORDS = 8
 #: Bytes of test items looked for in one pass over the texts; more items take further passes.
 BLOCK_BYTES = 32 << 20
 _SLICE_BYTES = 4 << 20
@@ -83,7 +85,7 @@ class Seeds:
                 low = max(0, int(part[0]) - n // 4 - 2)
                 score, start, end = align(self.items[item], words[low:int(part[-1]) + n + n // 4 + 2])
                 best = max(best, (score / n, low + start, low + end))
-            if best[0] >= least:
+            if best[0] >= least and best[0] * n >= LEAST_WORDS:
                 found.append((item, *best))
         return found
 
@@ -138,6 +140,12 @@ def _items(items: DataFrame, item: str, text: str) -> DataFrame:
     return items.select(items[item].alias("item"), items[text].alias("text")).where(F.trim("text") != "").distinct()
 
 
+def too_short(items: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
+    """The distinct items, as ``item`` and ``text``, that have words but too few to be looked for."""
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    return _items(items, item, text).where((words > 0) & (words < LEAST_WORDS)).withColumnsRenamed({"item": item, "text": text})
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", item: str = "item_id", text: str = "text", least: float = LEAST) -> DataFrame:
     """``key``, ``item``, ``score`` (1: a full copy), ``start_word`` and ``end_word`` for every document that holds a test item.
 
@@ -176,7 +184,7 @@ def _leaks(texts: pa.Array, seeds: Seeds, least: float) -> Iterator[tuple[int, l
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, item: str = "item_id", text: str = "text", least: float = LEAST) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text holds no test item."""
+    """The rows of ``docs``, all columns, whose text holds no test item; null and empty texts stay."""
     for block in _blocks(_items(items, item, text)):
         seeds = _rare(docs.select(docs[text].alias("text")), block)
 

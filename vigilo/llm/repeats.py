@@ -26,6 +26,8 @@ from vigilo.llm.words import buffers, mix, ngrams, row_of, slices, word_hashes
 LEAST, KEY = 50, 25
 WINDOW = LEAST - KEY + 1
 _SIDE = WINDOW - 1
+#: Words that the 16-bit code of each word beside the key covers: another word inside a passage changes so many codes.
+_SPREAD = 3
 _SLICE_BYTES = 6 << 20
 _WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 _ROW = "suffix long, doc long, start long, end long, first long, before binary, after binary"
@@ -104,12 +106,12 @@ def suffixes(texts: pa.Array, docs: np.ndarray) -> Suffixes:
         least = np.minimum(least[:size - WINDOW], least[WINDOW - size:])
     at = np.unique(least[least != none] & np.uint64((1 << 28) - 1)).astype(np.int64)
     at = at[np.diff(bounds)[rows[at]] >= LEAST]
-    codes = np.maximum(words >> np.uint64(48), 1).astype("<u2")
+    codes = np.maximum(ngrams(words, _SPREAD) >> np.uint64(48), 1).astype("<u2")
     start, end = bounds[rows[at]], bounds[rows[at] + 1]
     sides = []
-    for places in (at[:, None] - 1 - np.arange(_SIDE), at[:, None] + KEY + np.arange(_SIDE)):
+    for places, shift in ((at[:, None] - 1 - np.arange(_SIDE), 0), (at[:, None] + KEY + np.arange(_SIDE), _SPREAD - 1)):  # the other words of a code lie towards the key
         there = (places >= start[:, None]) & (places < end[:, None])
-        sides.append(np.where(there, codes[np.clip(places, 0, max(0, len(codes) - 1))], 0).astype("<u2") if len(codes) else np.zeros((0, _SIDE), "<u2"))
+        sides.append(np.where(there, codes[np.clip(places - shift, 0, max(0, len(codes) - 1))], 0).astype("<u2") if len(codes) else np.zeros((0, _SIDE), "<u2"))
     return Suffixes(keys[at].view(np.int64), docs[rows[at]], at - start, *sides)
 
 
@@ -202,7 +204,7 @@ def without_words(text: str, spans: list) -> str:
 
 
 def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs``, all columns, without the passages that ``find_repeats`` finds; documents that keep no word go."""
+    """``docs``, all columns, without the passages that ``find_repeats`` finds; documents that keep no word go, null and empty texts stay."""
     spans = find_repeats(docs, key, text).groupBy(key).agg(F.collect_list(F.struct("start_word", "end_word")).alias("_spans"))
 
     @F.udf("string")
