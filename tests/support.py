@@ -46,6 +46,8 @@ def _norm_value(v):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, dict):
+        return tuple(_norm_value(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
     return v

@@ -2,8 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from tiny import build, match, ts
 from vigilo import jobs
-from vigilo.plans import marts
+from vigilo.functions.periods import business_month
+from vigilo.plans import marts, quality, rankings
 from vigilo.sources.tables import Tables, current_matches
 
 
@@ -35,3 +37,16 @@ def test_site_report_agrees_with_the_reports_it_joins(spark, small_dir):
     ranked = {(r["channel"], r["position"]): r["infringing"] for r in jobs.site_ranking_monthly(spark, small_dir).collect() if r["row_kind"] == "top"}
     assert ranked == {(r["channel"], r["position"]): r["infringing"] for r in found
                       if r["period"] == "month" and r["row_kind"] == "top" and r["channel"] in ("ugc", "cyberlocker", "hybrid")}
+
+
+def test_missing_and_unknown_titles_count_but_do_not_rank(spark, data_root):
+    site = dict(site_id=1, name="One", domain="one", channel="ugc")
+    named = [None, None, None, "Unknown ", "unknown", "b", "a"]
+    t = build(spark, data_root, {"sites": [site], "matches": [match(i, title=v, title_id=99, first_notice_at=ts("2024-06-10 12:00:00")) for i, v in enumerate(named)]})
+    found = [(r["row_kind"], r["title"], r["infringing"]) for r in rankings.title_ranking(t, business_month("2024-06"), n=2).collect() if r["segment"] == "ugc"]
+    assert sorted(found, key=str) == [("other", None, 5), ("top", "a", 1), ("top", "b", 1), ("total", None, 7)]
+
+
+def test_profile_reports_types_as_stored(spark, small_dir):
+    found = {(r["column"], r["type"], r["rows"] > 0, r["nulls"]) for r in quality.profile_tables(Tables(spark, small_dir), ["matches"]).collect()}
+    assert ("created_at", "timestamp_ntz", True, 0) in found and ("match_id", "bigint", True, 0) in found

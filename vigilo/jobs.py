@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilo.functions.periods import Period, business_month, month_period, trailing_year
-from vigilo.plans import compliance, daily, enrichment, marts, operations, pipelines, quality, rankings
+from vigilo.plans import compliance, daily, dashboard, enrichment, files, marts, operations, pipelines, quality, rankings
 from vigilo.session import prepare, work_dir
 from vigilo.streaming import jobs as streams
 from vigilo.streaming import replica
@@ -39,6 +39,7 @@ __all__ = [
     "p2p_dashboard_backfill", "daily_dashboard_refresh", "monthly_report_pack", "quality_monitor_daily",
     "discovery_listing", "page_rank_extract", "alert_counts", "host_utilisation", "check_error_rate",
     "reappearance_after_removal", "lifetime_views", "dashboard_restatement", "all_channel_site_mart",
+    "title_dashboard_mart", "warehouse_load", "client_report_export",
 ]
 
 REPORT_MONTH = "2024-06"
@@ -461,3 +462,28 @@ def all_channel_site_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     t.current_matches().write.parquet(f"{root}/current_matches")  # every channel and period reads it
     t = t.using(spark.read.parquet(f"{root}/current_matches"))
     return marts.publish_all_channel_sites(t, f"{root}/live", f"{root}/snapshots", REPORT_MONTH, tenant=TENANT)
+
+
+def title_dashboard_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title dashboard's table after its units, its views and the site names were loaded."""
+    t, root = _tables(spark, data_dir), work_dir(spark, "title-dashboard")
+    t.current_matches().write.parquet(f"{root}/current_matches")  # both facts read it
+    t = t.using(spark.read.parquet(f"{root}/current_matches"))
+    dashboard.load_columns(t, f"{root}/table", f"{root}/units", daily.title_site_daily(t), dashboard.UNIT_COLUMNS)
+    dashboard.load_columns(t, f"{root}/table", f"{root}/views", daily.daily_views(t), dashboard.VIEW_COLUMNS)
+    dashboard.refresh_names(t, f"{root}/table", f"{root}/names")
+    return dashboard.read_dashboard(t, f"{root}/table")
+
+
+def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches with their file items, written as text extracts and loaded from them under declared types."""
+    t, root = _tables(spark, data_dir), work_dir(spark, "warehouse")
+    files.write_extracts(t, root)
+    return files.load_warehouse(t, root)
+
+
+def client_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The client's report files for June 2024, one per hosting channel, read back."""
+    t, root = _tables(spark, data_dir), work_dir(spark, "client-report")
+    files.client_report_files(t, f"{root}/reports", root, TENANT, 1, month_period(REPORT_MONTH))
+    return files.read_report_files(t, f"{root}/reports")

@@ -348,12 +348,16 @@ def duration_distribution(t: Tables, offset_hours: int = 8) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("matches")))
 
 
-def match_listing(t: Tables, tenant: int, tier: int, created: Period) -> DataFrame:
-    """Infringing matches of a tenant's watch list (titles of one tier), with status, type and peer countries."""
+def watched_matches(t: Tables, tenant: int, tier: int, created: Period) -> DataFrame:
+    """Infringing matches of a tenant's watch list (titles of one tier) with their site and ``catalogue_title``."""
     m = t.current_matches().where((F.col("tenant_id") == tenant) & infringing() & created.contains("created_at"))
-    m = t.hosted(m)
     watch = t.titles().where(F.col("tier") == tier).select("title_id", F.col("title").alias("catalogue_title"))
-    m = m.join(watch, "title_id")
+    return t.hosted(m).join(watch, "title_id")
+
+
+def match_listing(t: Tables, tenant: int, tier: int, created: Period) -> DataFrame:
+    """The watch list's infringing matches with status, type and peer countries."""
+    m = watched_matches(t, tenant, tier, created)
     p2p_keys = m.where(F.col("channel") == "p2p").select("title_id", "content_key").distinct()
     peers = (t.read("peer_sightings").join(p2p_keys, ["title_id", "content_key"], "left_semi")
              .groupBy("title_id", "content_key")

@@ -42,12 +42,19 @@ def isp_daily_backfill(t: Tables, target: str, first_day: str, last_day: str, of
     return t.spark.read.parquet(target)
 
 
+EXPORT_COLUMNS = ["match_id", "tenant_id", "title_id", "site_id", "classification", "notice_count", "view_count",
+                  "created_at", "first_notice_at", "removed_at", "url", "clip_title"]
+
+
 def match_daily_export(t: Tables, target: str, days: list | None = None, offset_hours: int = 8) -> DataFrame:
     """Current matches exported as one folder per business day of creation (line breaks flattened)."""
-    cols = ["match_id", "tenant_id", "title_id", "site_id", "classification", "notice_count", "view_count",
-            "created_at", "first_notice_at", "removed_at", "url", "clip_title"]
-    export_daily(t.current_matches().select(*cols), target, "created_at", days, offset_hours, ["url", "clip_title"])
-    return t.spark.read.parquet(target).select("day", *cols)
+    export_daily(t.current_matches().select(*EXPORT_COLUMNS), target, "created_at", days, offset_hours, ["url", "clip_title"])
+    return t.spark.read.parquet(target).select("day", *EXPORT_COLUMNS)
+
+
+#: What estimate documents declare; fields that a document lacks are null.
+ESTIMATE_DOCUMENT = ("doc_id string, kind string, day date, site_id bigint, match_id bigint, title string, channel string, values array<double>, "
+                     "cms struct<claims: bigint, claim_views: bigint>")
 
 
 def estimate_docs_load(t: Tables, target: str, rollup_target: str, days: list | None = None) -> DataFrame:
@@ -57,7 +64,7 @@ def estimate_docs_load(t: Tables, target: str, rollup_target: str, days: list |
     each document's estimate is the exact decimal sum of its non-null
     values, and loaded days are replaced idempotently.
     """
-    docs = t.read("estimate_docs").where(norm("kind").isin("estimate", "estimate_v1")).dropDuplicates(["doc_id"])
+    docs = t.spark.read.schema(ESTIMATE_DOCUMENT).parquet(t.path("estimate_docs")).where(norm("kind").isin("estimate", "estimate_v1")).dropDuplicates(["doc_id"])
     fact = (docs.groupBy("day", "site_id", "match_id", norm("kind").alias("estimator"))
             .agg(F.round(F.sum(estimate_value()), 8).cast("decimal(28,8)").alias("estimate")))
     by_title = (docs.withColumn("value", estimate_value())

@@ -124,11 +124,6 @@ INPUT_TABLES = ["matches", "file_items", "links", "notices", "peer_sightings", "
                 "sites", "titles", "title_aliases", "site_ranks"]
 
 
-def type_name(data_type) -> str:
-    """Spark's simple type string; UTC wall-clock timestamps are reported as ``timestamp``."""
-    return data_type.simpleString().replace("timestamp_ntz", "timestamp")
-
-
 def profile_tables(t: Tables, names: list[str] = INPUT_TABLES) -> DataFrame:
     """Per table and column, in schema order: type, position, the table's row count and the column's null count.
 
@@ -141,7 +136,7 @@ def profile_tables(t: Tables, names: list[str] = INPUT_TABLES) -> DataFrame:
         counts = df.agg(F.count(F.lit(1)).alias("_rows"),
                         *[F.count_if(F.col(f"`{f.name}`").isNull()).alias(f"_n{i}") for i, f in enumerate(fields)])
         cols = F.array(*[F.struct(F.lit(f.name).alias("column"), F.lit(i + 1).alias("position"),
-                                  F.lit(type_name(f.dataType)).alias("type"), F.col(f"_n{i}").alias("nulls"))
+                                  F.lit(f.dataType.simpleString()).alias("type"), F.col(f"_n{i}").alias("nulls"))
                          for i, f in enumerate(fields)])
         parts.append(counts.select(F.lit(name).alias("table"), F.explode(cols).alias("c"), "_rows")
                      .select("table", "c.column", F.col("c.position").cast("int").alias("position"), "c.type",

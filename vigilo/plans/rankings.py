@@ -112,7 +112,7 @@ P2P_SEGMENTS = ["p2p_global", "p2p_non_us", "p2p_us_non_cas", "p2p_us_cas"]
 
 
 def title_ranking(t: Tables, period: Period, tenant: int = 1, n: int = 5) -> DataFrame:
-    """Top titles per hosting channel and P2P segment, with Other and Total."""
+    """Top titles per hosting channel and P2P segment, with Other and Total; missing and 'unknown' titles count but don't rank."""
     m = t.current_matches().where((F.col("tenant_id") == tenant) & infringing() & period.contains("first_notice_at"))
     m = t.named(t.hosted(m).where(F.col("channel").isin(HOSTING)))
     u = expand_units(m, file_summary(t.read("file_items")), F.col("channel") == "cyberlocker")
@@ -127,7 +127,7 @@ def title_ranking(t: Tables, period: Period, tenant: int = 1, n: int = 5) -> Dat
     per_title = hosted.unionByName(peers)
     segments = segment_frame(t.spark, ["segment"], [(s,) for s in HOSTING + P2P_SEGMENTS])
     return top_n_other_total(per_title, ["segment"], [F.col("infringing").desc(), F.col("title").asc_nulls_last()],
-                             ["infringing"], n, ["title"], segments=segments).select(
+                             ["infringing"], n, ["title"], rankable=F.col("title") != "unknown", segments=segments).select(
         "segment", "row_kind", "position", "title", "infringing")
 
 

@@ -39,7 +39,7 @@ per_title AS (
     UNION ALL SELECT 'p2p_us_cas', title_name, count(*) FROM p WHERE cas GROUP BY 2
 ),
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY segment ORDER BY infringing DESC, title ASC NULLS LAST) AS pos FROM per_title
+    SELECT *, CASE WHEN title <> 'unknown' THEN row_number() OVER (PARTITION BY segment ORDER BY coalesce(title, 'unknown') = 'unknown', infringing DESC, title) END AS pos FROM per_title
 ),
 segs AS (SELECT unnest(['ugc', 'cyberlocker', 'hybrid', 'p2p_global', 'p2p_non_us', 'p2p_us_non_cas', 'p2p_us_cas']) AS segment),
 tot AS (SELECT s.segment, coalesce(sum(r.infringing), 0) AS n FROM segs s LEFT JOIN ranked r ON r.segment = s.segment GROUP BY 1),

@@ -12,27 +12,18 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vigilo.functions.columns import business_day, strip_line_breaks
 
 __all__ = [
-    "scan_table", "scan_key_ranges", "scan_incremental", "scan_documents", "scan_delimited", "scan_json",
-    "delimited_to_json", "write_table", "replace_periods", "export_daily", "export_report", "publish_with_snapshot",
+    "scan_key_ranges", "scan_incremental", "write_delimited", "scan_delimited", "write_documents", "scan_documents",
+    "write_table", "replace_periods", "export_daily", "export_report", "publish_with_snapshot",
 ]
 
 
-def scan_table(spark: SparkSession, path: str, columns: list[str] | None = None, where: Column | None = None,
-               fmt: str = "parquet") -> DataFrame:
-    """Parameterised read: projection and filter are pushed into the scan."""
-    df = spark.read.format(fmt).load(path)
-    if where is not None:
-        df = df.where(where)
-    return df.select(*columns) if columns else df
-
-
 def scan_key_ranges(spark: SparkSession, url: str, table: str, key: str, lower: int, upper: int, partitions: int,
                     properties: dict | None = None) -> DataFrame:
     """JDBC read split into ``partitions`` key ranges, each read by its own task."""
@@ -53,34 +44,41 @@ def scan_incremental(source: DataFrame, target: DataFrame, created: str = "creat
     return source.join(F.broadcast(marks), cond, "inner").drop("_c", "_u")
 
 
-def scan_documents(spark: SparkSession, path: str, schema: StructType, day: str = "day",
-                   first_day: str | None = None, last_day: str | None = None) -> DataFrame:
-    """JSON documents read with a declared nested schema (never inferred), restricted to a day range."""
-    df = spark.read.schema(schema).json(path)
-    if first_day is not None:
-        df = df.where(F.col(day).between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
-    return df
+#: Writes and reads text so that every value comes back: outer spaces, quotes, backslashes, microseconds, and '' apart from null.
+LOSSLESS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+#: Stands for null in delimited text; a text that reads so gets one more backslash.
+NULL = r"\N"
 
 
-def scan_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = "\t", header: bool = True,
-                   quote: str | None = '"') -> DataFrame:
-    """Typed load of delimited text with a header line and quoting on or off."""
-    reader = spark.read.schema(schema).option("sep", sep).option("header", header).option("mode", "FAILFAST")
-    reader = reader.option("quote", quote if quote is not None else "\u0000")
-    return reader.csv(path)
+def write_delimited(df: DataFrame, path: str, sep: str = "\t", null: str = NULL) -> None:
+    """Delimited text with a header line in each file."""
+    if null == NULL:
+        df = df.withColumns({c: F.regexp_replace(c, r"^(\\+N)\z", r"\\$1") for c, kind in df.dtypes if kind == "string"})
+    df.write.options(**LOSSLESS).option("nullValue", null).option("header", True).option("sep", sep).csv(path)
+
+
+def scan_delimited(spark: SparkSession, path: str, schema: str | StructType, sep: str = "\t", null: str = NULL, line_breaks: bool = False) -> DataFrame:
+    """Typed load of delimited text with a header line; a row that does not fit ``schema`` fails the load.
+
+    With ``line_breaks`` values may hold line breaks, and each file is read by one task.
+    """
+    rows = (spark.read.schema(schema).options(**LOSSLESS).option("nullValue", null).option("header", True).option("sep", sep)
+            .option("mode", "FAILFAST").option("multiLine", line_breaks).csv(path))
+    if null == NULL:
+        rows = rows.withColumns({c: F.regexp_replace(c, r"^\\(\\+N)\z", "$1") for c, kind in rows.dtypes if kind == "string"})
+    return rows
 
 
-def scan_json(spark: SparkSession, path: str, schema: StructType, explode: str | None = None) -> DataFrame:
-    """Newline-delimited JSON with nested and repeated fields; optionally one row per element of ``explode``."""
-    df = spark.read.schema(schema).json(path)
-    if explode:
-        df = df.withColumn(explode, F.explode_outer(explode))
-    return df
+def write_documents(df: DataFrame, path: str) -> None:
+    """One JSON document per row and line, nested columns included."""
+    df.write.option("timestampNTZFormat", LOSSLESS["timestampNTZFormat"]).json(path)
 
 
-def delimited_to_json(spark: SparkSession, src: str, dst: str, sep: str = "\t") -> None:
-    """Header-named delimited text to JSON lines, every value kept as a string."""
-    spark.read.option("sep", sep).option("header", True).csv(src).write.mode("overwrite").json(dst)
+def scan_documents(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """JSON lines read with a declared nested schema (never inferred); a document that does not fit fails the load."""
+    return spark.read.schema(schema).option("mode", "FAILFAST").option("timestampNTZFormat", LOSSLESS["timestampNTZFormat"]).json(path)
 
 
 def not_there(error: AnalysisException) -> bool:
@@ -96,7 +94,7 @@ def write_table(df: DataFrame, path: str, mode: str = "append", partition_by: li
     writer.parquet(path)
 
 
-def replace_periods(df: DataFrame, path: str, period_col: str, periods: list, spread: int = 1) -> None:
+def replace_periods(df: DataFrame, path: str, period_col: str, periods: list) -> None:
     """Idempotent load of whole periods: each listed period is replaced by the rows ``df`` has for it.
 
     Non-empty periods are written in one job with dynamic partition
@@ -111,10 +109,8 @@ def replace_periods(df: DataFrame, path: str, period_col: str, periods: list, sp
     wanted = [p.isoformat() if isinstance(p, (dt.date, dt.datetime)) else str(p) for p in periods]
     before = period_files(spark, path, period_col)
     rows = df.where(F.col(period_col).cast("string").isin(wanted))
-    # Cluster rows by period (spread over ``spread`` tasks by a hash of the row, which is
-    # deterministic under task retries) so each period is written by few tasks.
-    spread_key = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(max(spread, 1)))
-    (rows.repartition(F.col(period_col), spread_key).write.mode("overwrite")
+    # Rows of a period go to few tasks; adaptive execution splits a large period over several.
+    (rows.hint("rebalance", period_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(period_col).parquet(path))
     after = period_files(spark, path, period_col)
     stale = [p for p in wanted if p in before and after.get(p) == before[p]]
@@ -155,10 +151,11 @@ def export_daily(df: DataFrame, path: str, ts: str, days: list | None = None, of
         replace_periods(out, path, "day", days)
 
 
-def export_report(df: DataFrame, labels: dict[str, str], order: list, path: str, sep: str = ",") -> None:
-    """A sorted, relabelled, delimited report with a header line."""
-    out = df.orderBy(*order).select(*[F.col(c).alias(label) for c, label in labels.items()])
-    out.write.mode("overwrite").option("header", True).option("sep", sep).option("escape", '"').csv(path)
+def export_report(df: DataFrame, path: str, order: list[str], sep: str = ",", rows_per_file: int = 1_000_000) -> None:
+    """A delimited report with a header line, sorted by ``order``: one file, or several in order beyond ``rows_per_file`` rows."""
+    files = max(1, -(-df.count() // rows_per_file))
+    ranges = df.repartitionByRange(files, *order) if files > 1 else df.coalesce(1)
+    write_delimited(ranges.sortWithinPartitions(*order).drop(*[c for c in order if c.startswith("_")]), path, sep, null="")
 
 
 def publish_with_snapshot(spark: SparkSession, staging: DataFrame, live_path: str, snapshot_root: str,
