@@ -63,7 +63,9 @@ def test_replica_compaction_keeps_the_result(spark, small_dir):
     for i, cut in enumerate(["2023-09-01", "2024-03-01", "2024-08-01", "2026-01-01"]):
         step = replica.sync(spark, matches.where(F.col("loaded_at") < F.lit(cut).cast("timestamp_ntz")), root)
         if i == 1:
-            assert replica.compact(spark, root, matches.schema) == 1
+            old, root = root, _folder("vigilo-replica-compacted-")
+            replica.compact(spark, old, matches.schema, root)
+            assert same_rows(_rows(step), _rows(replica.current(spark, root, matches.schema)))
     expected = current_matches(matches).select(*MATCH_COLUMNS)
     assert same_rows(_rows(expected), _rows(step))
 
@@ -125,6 +127,24 @@ def test_restated_views_match_sequential_reference_for_any_batch_cut(spark, smal
     assert same_rows(reference, _rows(one.select("match_id", "day", "max_reading", "gained")))
 
 
+def test_restated_views_do_not_depend_on_files_per_batch(spark, tmp_path):
+    # Made-up readings in six files: some arrive weeks late, behind newer ones of other matches.
+    import datetime as dt
+    import random
+
+    random.seed(6)
+    rows = [(random.randrange(8), dt.datetime(2024, 1, 1) + dt.timedelta(days=i // 4 - random.choice([0, 0, 0, 5, 12, 30]), minutes=i), random.choice([None, i, 2 * i]))
+            for i in range(360)]
+    for k in range(6):
+        part = rows[60 * k:60 * (k + 1)]
+        spark.createDataFrame(part, "match_id long, observed_at timestamp_ntz, view_count long").coalesce(1).write.mode("append").parquet(f"{tmp_path}/views")
+        time.sleep(0.05)
+    reference = normalize(_restate_brute_force(rows))
+    for files in (1, 2, 6):
+        found = streams.stream_restate_views(spark, f"{tmp_path}/views", f"{tmp_path}/out-{files}", files_per_batch=files)
+        assert same_rows(reference, _rows(found))
+
+
 def test_peer_dedup_keeps_least_id_across_restarts(spark, small_dir):
     peers = spark.read.parquet(os.path.join(small_dir, "peer_sightings.parquet"))
     source = _chunked_copy(peers, "received_at", 3)

@@ -1,10 +1,10 @@
 """Structured Streaming forms of the incremental jobs.
 
-Every stream writes through ``foreachBatch`` into a ``BatchLog`` keyed by
-the micro-batch id, with a checkpoint on the shared folder: a restart
-resumes after the last committed micro-batch and a replayed micro-batch
-rewrites its own folder, so nothing is lost or applied twice.  Results are
-read from the log, so they do not depend on how the stream was cut into
+Every stream writes through ``foreachBatch`` into one partition per
+micro-batch, with a checkpoint on the shared folder: a restart resumes after
+the last committed micro-batch and a replayed micro-batch replaces its own
+partition, so nothing is lost or applied twice.  Results are read from all
+partitions, so they do not depend on how the stream was cut into
 micro-batches.
 """
 
@@ -15,14 +15,13 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
-from vigilo.functions.columns import ts_lit
 from vigilo.plans.common import HOSTING, infringing
 from vigilo.sources.io import not_there, replace_periods
 from vigilo.sources.tables import Tables, clean_sites, latest_versions, stream_parquet
 from vigilo.streaming import replica
-from vigilo.streaming.store import BatchLog
+from vigilo.streaming.store import put_batch, read_batches
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -47,17 +46,15 @@ def stream_isp_daily_counts(spark: SparkSession, source_path: str, root: str, fi
     Each micro-batch adds partial counts per day, title and hash; distinct
     hashes are counted over the union of batches, so they stay exact.
     """
-    log = BatchLog(spark, f"{root}/counts", ISP_COUNTS)
-
     def handle(batch: DataFrame, epoch: int) -> None:
         w = F.window(F.col("seen_at"), "1 day", startTime=f"{start_hour} hours")
         part = (batch.groupBy(F.to_date(w.start).alias("day"), "title_id", "content_key")
                 .agg(F.count(F.lit(1)).alias("sightings"),
                      F.count_if(F.col("first_notice_at").isNotNull()).alias("noticed")))
-        log.write(part, epoch)
+        put_batch(part, f"{root}/counts", epoch)
 
     _run(_source(spark, source_path, files_per_batch), handle, f"{root}/checkpoint")
-    return (log.read().groupBy("day", "title_id")
+    return (read_batches(spark, f"{root}/counts", ISP_COUNTS).groupBy("day", "title_id")
             .agg(F.sum("sightings").cast("bigint").alias("sightings"), F.sum("noticed").cast("bigint").alias("noticed"),
                  F.count_distinct("content_key").alias("hashes")))
 
@@ -93,80 +90,73 @@ def stream_trailing_compliance(spark: SparkSession, t: Tables, root: str, first_
 
 
 READINGS = StructType([StructField("match_id", LongType()), StructField("observed_at", TimestampNTZType()),
-                       StructField("view_count", LongType())])
+                       StructField("view_count", LongType()), StructField("file_at", TimestampType()),
+                       StructField("file", StringType()), StructField("seen", TimestampNTZType())])
+FILES = StructType([StructField("file_at", TimestampType()), StructField("file", StringType()), StructField("newest", TimestampNTZType())])
 DAILY = StructType([StructField("match_id", LongType()), StructField("max_reading", LongType()),
                     StructField("gained", LongType()), StructField("day", DateType())])
-HIGH_WATER = StructType([StructField("high_water", StringType())])
 
 
-def _keep_in_horizon(batch: DataFrame, prior_high: str | None, horizon_days: int) -> DataFrame:
-    """Drops readings observed more than ``horizon_days`` before an earlier reading in file order.
+def _in_horizon(readings: DataFrame, files: DataFrame, horizon_days: int) -> DataFrame:
+    """Drops readings observed more than ``horizon_days`` before an earlier one, in the order of files and of rows within each.
 
-    File order is the scan order: a parallel prefix maximum over input
-    partitions (one row per partition), then a running maximum inside each
-    partition, so no step sorts the whole batch in one task.
+    ``seen`` is the newest reading before a row in its own file; ``files`` has one row per file with its newest reading.
     """
-    rows = (batch.where(F.col("view_count").isNotNull())
-            .withColumn("_pid", F.spark_partition_id()).withColumn("_rid", F.monotonically_increasing_id()))
-    parts = rows.groupBy("_pid").agg(F.max("observed_at").alias("_pmax"))
-    # One row per input partition: bounded by the micro-batch's split count.
-    before_parts = parts.withColumn("_before", F.max("_pmax").over(
-        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).select("_pid", "_before")
-    inside = Window.partitionBy("_pid").orderBy("_rid").rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.greatest(F.max("observed_at").over(inside), F.col("_before"),
-                      ts_lit(prior_high) if prior_high else F.lit(None).cast("timestamp_ntz"))
-    marked = rows.join(F.broadcast(before_parts), "_pid").withColumn("_seen", seen)
-    late = F.col("_seen") > F.col("observed_at") + F.make_dt_interval(F.lit(horizon_days))
-    return marked.where(F.col("_seen").isNull() | ~late).select("match_id", "observed_at", "view_count")
+    before = F.max("newest").over(Window.orderBy("file_at", "file").rowsBetween(Window.unboundedPreceding, -1))
+    marked = readings.join(files.select("file_at", "file", before.alias("_before")), ["file_at", "file"])
+    late = F.greatest("seen", "_before") > F.col("observed_at") + F.make_dt_interval(F.lit(horizon_days))
+    return marked.where(~F.coalesce(late, F.lit(False))).select("match_id", "observed_at", "view_count", "batch")
 
 
 def stream_restate_views(spark: SparkSession, source_path: str, root: str, horizon_days: int = 10,
                          files_per_batch: int = 1) -> DataFrame:
     """Per-match daily views from a stream of counter readings, restating only days inside the horizon.
 
-    Each micro-batch keeps its in-horizon readings, then recomputes the days
-    from its earliest kept reading onward and replaces exactly those day
-    partitions of the daily table.
+    Which readings are too late depends on the order of the source's files and rows, never on the micro-batch that
+    brings them.  Each micro-batch recomputes the days from its earliest kept reading onward and replaces exactly those.
     """
-    kept_log = BatchLog(spark, f"{root}/kept", READINGS)
-    daily_path = f"{root}/daily"
-
     def handle(batch: DataFrame, epoch: int) -> None:
-        prior = kept_log.commits(HIGH_WATER)
-        prior_high = None
-        if prior is not None:
-            row = prior.where(F.col("batch") < epoch).agg(F.max("high_water").alias("h")).first()
-            prior_high = row["h"] if row else None
-        kept = _keep_in_horizon(batch, prior_high, horizon_days)
-        stats = kept.agg(F.min("observed_at").alias("lo"), F.max("observed_at").alias("hi")).first()
-        highs = [h for h in (prior_high, stats["hi"].isoformat(sep=" ") if stats["hi"] else None) if h]
-        kept_log.write(kept, epoch, {"high_water": max(highs) if highs else None})
-        if stats["lo"] is None:
-            return
-        lo = stats["lo"].date()
-        readings = kept_log.read()
+        inside = Window.partitionBy("file_at", "file").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+        rows = batch.where(F.col("view_count").isNotNull()).withColumn("seen", F.max("observed_at").over(inside))
+        put_batch(rows.select(*READINGS.fieldNames()), f"{root}/readings", epoch)
+        readings = read_batches(spark, f"{root}/readings", READINGS).where(F.col("batch") <= epoch)
+        put_batch(readings.where(F.col("batch") == epoch).groupBy("file_at", "file").agg(F.max("observed_at").alias("newest")), f"{root}/files", epoch)
+        files = read_batches(spark, f"{root}/files", FILES).where(F.col("batch") <= epoch)
+        order = F.struct("file_at", "file")
+        ends = files.agg(F.max(F.when(F.col("batch") < epoch, order)).alias("last"), F.min(F.when(F.col("batch") == epoch, order)).alias("first"),
+                         F.max(F.to_date("newest")).alias("newest")).first()
+        kept = _in_horizon(readings, files, horizon_days)
+        # A file that sorts before those already read can make readings of theirs late: then all days are restated.
+        in_turn = ends["last"] is None or ends["first"] is None or tuple(ends["last"]) < tuple(ends["first"])
         day = F.to_date("observed_at")
-        earlier = (readings.where(day < F.lit(lo)).groupBy("match_id").agg(F.max("view_count").alias("_before")))
-        recent = readings.where(day >= F.lit(lo)).groupBy("match_id", day.alias("day")).agg(
-            F.max("view_count").alias("max_reading"))
+        touched = (kept.where(F.col("batch") == epoch) if in_turn else readings).agg(F.min(day)).first()[0]
+        if touched is None:
+            return
+        recent = kept.where(day >= F.lit(touched)).groupBy("match_id", day.alias("day")).agg(F.max("view_count").alias("max_reading"))
+        earlier = _daily(spark, root).where(F.col("day") < F.lit(touched)).groupBy("match_id").agg(F.max("max_reading").alias("_before"))
         w = Window.partitionBy("match_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
         base = F.greatest(F.coalesce(F.max("max_reading").over(w), F.lit(0)), F.coalesce("_before", F.lit(0)))
         restated = (recent.join(earlier, "match_id", "left")
                     .select("match_id", "max_reading",
                             F.greatest(F.col("max_reading") - base, F.lit(0)).cast("bigint").alias("gained"), "day"))
-        # Later days' gains depend on earlier maxima: restate through the global high-water day.
-        last = max(dt.datetime.fromisoformat(max(highs)).date(), lo)
-        days = [d.date() for d in _day_range(lo, last)]
-        replace_periods(restated, daily_path, "day", days)
+        put_batch(restated, f"{root}/restated", epoch)  # the daily table can't be read and replaced at once
+        restated = read_batches(spark, f"{root}/restated", DAILY).where(F.col("batch") == epoch).drop("batch")
+        # Later days' gains depend on earlier maxima: restate through the newest day.
+        replace_periods(restated, f"{root}/daily", "day", [d.date() for d in _day_range(touched, ends["newest"])])
 
-    _run(_source(spark, source_path, files_per_batch), handle, f"{root}/checkpoint")
+    order = {"file_at": "_metadata.file_modification_time", "file": "_metadata.file_path", "row": "_metadata.row_index"}
+    stream = _source(spark, source_path, files_per_batch)
+    _run(stream.select("match_id", "observed_at", "view_count", *[F.col(c).alias(name) for name, c in order.items()]), handle, f"{root}/checkpoint")
+    return _daily(spark, root).select("match_id", "day", "max_reading", "gained")
+
+
+def _daily(spark: SparkSession, root: str) -> DataFrame:
     try:
-        daily = spark.read.schema(DAILY).parquet(daily_path)
+        return spark.read.schema(DAILY).parquet(f"{root}/daily")
     except AnalysisException as error:
         if not not_there(error):
             raise
-        daily = spark.createDataFrame([], DAILY)  # nothing was kept
-    return daily.select("match_id", "day", "max_reading", "gained")
+        return spark.createDataFrame([], DAILY)  # nothing was kept
 
 
 def _day_range(first, last):
@@ -185,7 +175,7 @@ def stream_peer_dedup(spark: SparkSession, source_path: str, root: str, schema:
     emitted keys is limited to the batch's span of sighting times.
     """
     key = ["ip", "content_key", "seen_at"]
-    log = BatchLog(spark, f"{root}/sightings", schema)
+    path = f"{root}/sightings"
 
     def handle(batch: DataFrame, epoch: int) -> None:
         first = latest_versions(batch, key, [F.col("sighting_id").asc()])
@@ -193,15 +183,15 @@ def stream_peer_dedup(spark: SparkSession, source_path: str, root: str, schema:
         # seen_at range can match; Parquet statistics skip the rest of the log.
         span = batch.agg(F.min("seen_at").alias("lo"), F.max("seen_at").alias("hi")).first()
         if span["lo"] is None:
-            log.write(first, epoch)
+            put_batch(first, path, epoch)
             return
-        emitted = (log.read().where((F.col("batch") < epoch) & F.col("seen_at").between(F.lit(span["lo"]).cast("timestamp_ntz"),
+        emitted = (read_batches(spark, path, schema).where((F.col("batch") < epoch) & F.col("seen_at").between(F.lit(span["lo"]).cast("timestamp_ntz"),
                                                                                       F.lit(span["hi"]).cast("timestamp_ntz")))
                    .groupBy(*key).agg(F.min("sighting_id").alias("_seen_id")))
         fresh = (first.join(emitted, key, "left")
                  .where(F.col("_seen_id").isNull() | (F.col("sighting_id") < F.col("_seen_id")))
                  .drop("_seen_id"))
-        log.write(fresh, epoch)
+        put_batch(fresh, path, epoch)
 
     _run(_source(spark, source_path, files_per_batch), handle, f"{root}/checkpoint")
-    return latest_versions(log.read(), key, [F.col("sighting_id").asc()]).select(*schema.fieldNames())
+    return latest_versions(read_batches(spark, path, schema), key, [F.col("sighting_id").asc()]).select(*schema.fieldNames())

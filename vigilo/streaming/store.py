@@ -1,109 +1,33 @@
-"""An exactly-once batch log on a shared folder.
+"""Tables that are loaded batch by batch: one partition per batch.
 
-Each applied batch (a micro-batch of a stream, or one incremental load) is
-written to its own folder ``batches/batch=<id>`` and then recorded in
-``_commits/batch=<id>``.  Writing a batch overwrites its folder, so a
-replay after a lost executor or a restart from a streaming checkpoint
-applies the same rows again instead of adding them twice.  Readers see only
-committed batches.  The table is merge-on-read: an increment costs in
-proportion to the new rows, never to the whole table.
+Writing a batch again, after a lost executor or a restart from a streaming
+checkpoint, replaces its partition, so no row is lost or applied twice.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
-from pyspark.errors import AnalysisException
-
-__all__ = ["BatchLog"]
-
-
-class BatchLog:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    @property
-    def data_path(self) -> str:
-        return f"{self.root}/batches"
-
-    @property
-    def commit_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def commits(self, marks_schema: StructType | None = None) -> DataFrame | None:
-        """The commit records (one small row per committed batch), or None before the first commit."""
-        schema = StructType([StructField("batch", LongType())] + list((marks_schema or StructType()).fields))
-        try:
-            return self.spark.read.schema(schema).json(self.commit_path)
-        except AnalysisException:
-            return None
-
-    def last_marks(self, marks_schema: StructType) -> dict | None:
-        """The greatest value of each mark over committed batches (one aggregate row)."""
-        c = self.commits(marks_schema)
-        if c is None:
-            return None
-        row = c.agg(F.max("batch").alias("batch"), *[F.max(f.name).alias(f.name) for f in marks_schema.fields]).first()
-        return None if row is None or row["batch"] is None else row.asDict()
 
-    def write(self, rows: DataFrame, batch_id: int, marks: dict | None = None) -> None:
-        """Writes (or rewrites) one batch, then commits it with its marks."""
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
-            .write.mode("overwrite").parquet(f"{self.data_path}/batch={int(batch_id)}")
-        record = {"batch": int(batch_id), **(marks or {})}
-        self.spark.createDataFrame([record]).coalesce(1).write.mode("overwrite").json(
-            f"{self.commit_path}/batch={int(batch_id)}")
+from vigilo.sources.io import not_there
 
-    def read(self) -> DataFrame:
-        """All rows of the latest compacted base plus the committed batches after it, with their ``batch`` id."""
-        schema = StructType(list(self.schema.fields) + [StructField("batch", LongType())])
-        c = self.commits()
-        if c is None:
-            return self.spark.createDataFrame([], schema)
-        base = self.base_id()
-        try:
-            data = self.spark.read.schema(schema).parquet(self.data_path)
-        except AnalysisException:
-            data = self.spark.createDataFrame([], schema)
-        # The commit list has one row per batch: small and bounded by the number of loads.
-        later = data.join(F.broadcast(c.select("batch").distinct()), "batch", "left_semi")
-        if base is None:
-            return later
-        base_rows = (self.spark.read.schema(StructType(list(self.schema.fields))).parquet(f"{self.base_path}/base={base}")
-                     .withColumn("batch", F.lit(base).cast("bigint")))
-        return base_rows.unionByName(later.where(F.col("batch") > base))
+__all__ = ["put_batch", "read_batches"]
 
-    @property
-    def base_path(self) -> str:
-        return f"{self.root}/bases"
 
-    def base_id(self) -> int | None:
-        """The batch id up to which the log was last compacted, if ever."""
-        try:
-            row = self.spark.read.schema(StructType([StructField("base", LongType())])).json(
-                f"{self.root}/_bases").agg(F.max("base")).first()
-        except AnalysisException:
-            return None
-        return None if row is None else row[0]
+def put_batch(rows: DataFrame, path: str, batch: int) -> None:
+    """Writes ``rows`` as partition ``batch`` of the table at ``path``, in place of what it held."""
+    (rows.withColumn("batch", F.lit(int(batch)).cast("bigint")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
-    def compact(self, reduce) -> int | None:
-        """Writes ``reduce(rows)`` of everything committed so far as a new base and records it.
 
-        Later reads start from that base and the batches after it, so read
-        cost stops growing with the number of past batches.  Batches already
-        folded into a base are left in place and ignored.
-        """
-        c = self.commits()
-        if c is None:
-            return None
-        upto = c.agg(F.max("batch")).first()[0]
-        if upto is None or upto == self.base_id():
-            return self.base_id()
-        rows = reduce(self.read()).select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        rows.write.mode("overwrite").parquet(f"{self.base_path}/base={int(upto)}")
-        self.spark.createDataFrame([{"base": int(upto)}]).coalesce(1).write.mode("overwrite").json(
-            f"{self.root}/_bases/base={int(upto)}")
-        return int(upto)
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows with their ``batch``; none before the first load."""
+    schema = StructType([*schema.fields, StructField("batch", LongType())])
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if not not_there(error):
+            raise
+        return spark.createDataFrame([], schema)
