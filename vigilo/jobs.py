@@ -9,9 +9,11 @@ plan functions take every parameter explicitly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vigilo.functions.columns import ts_lit
 from vigilo.functions.periods import Period, business_month, month_period, trailing_year
-from vigilo.plans import compliance, daily, dashboard, enrichment, files, marts, operations, pipelines, quality, rankings
+from vigilo.plans import compliance, daily, dashboard, enrichment, files, marts, operations, pipelines, quality, rankings, refresh
 from vigilo.session import prepare, work_dir
 from vigilo.streaming import jobs as streams
 from vigilo.streaming import replica
@@ -396,8 +398,11 @@ def p2p_dashboard_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipelines.daily_dashboard_refresh(_tables(spark, data_dir), work_dir(spark, "daily-dashboard"),
-                                             "2024-06-01", "2024-06-30")
+    """The daily facts as of 1 July 2024, then the run that takes in everything that arrived later; returns the days it restated."""
+    t, root = _tables(spark, data_dir), work_dir(spark, "daily-dashboard")
+    arrived = {"matches": "loaded_at", "peer_sightings": "received_at", "view_history": "observed_at"}
+    refresh.refresh(t.using(**{name: t.read(name).where(F.col(at) < ts_lit(AS_OF)) for name, at in arrived.items()}), root, f"{root}/run-0")
+    return refresh.refresh(t, root, f"{root}/run-1")
 
 
 def monthly_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:

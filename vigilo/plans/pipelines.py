@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from vigilo.functions.columns import norm
 from vigilo.functions.periods import business_month, trailing_year
-from vigilo.plans import daily, enrichment, quality, rankings
+from vigilo.plans import daily, quality, rankings
 from vigilo.plans.common import estimate_value
 from vigilo.sources.io import export_daily, publish_with_snapshot, replace_periods, write_table
 from vigilo.sources.tables import Tables
-from vigilo.streaming import replica
 
 
 def _days(first: str, last: str) -> list[dt.date]:
@@ -89,36 +88,6 @@ def publish_site_ranking(t: Tables, live: str, snapshots: str, month: str, tenan
     return t.spark.read.parquet(live)
 
 
-def daily_dashboard_refresh(t: Tables, work: str, first_day: str, last_day: str, offset_hours: int = 8) -> DataFrame:
-    """Daily run: sync the replica, rebuild the daily facts from it, refresh names, check bounds, replace days.
-
-    Only the days in ``[first_day, last_day]`` are replaced in each fact
-    table; earlier days are left as they were.
-    """
-    state = replica.sync(t.spark, t.read("matches"), f"{work}/replica")
-    # Every fact reads the current state: write it once (cutting the lineage) and share that table.
-    state.write.mode("overwrite").parquet(f"{work}/current_matches")
-    r = t.using(t.spark.read.parquet(f"{work}/current_matches"))
-    days = _days(first_day, last_day)
-    names = enrichment.site_display_names(t)
-    facts = {
-        "title_site_daily": daily.title_site_daily(r, offset_hours),
-        "removal_cohorts": daily.removal_cohorts(r, offset_hours).withColumnRenamed("removed_day", "day"),
-        "daily_views": daily.daily_views(r, offset_hours),
-        "site_daily": daily.site_daily(r, offset_hours).join(names.select("site_id", F.col("label").alias("site")),
-                                                             "site_id", "left"),
-        "isp_daily": daily.isp_daily(r, offset_hours, first_day, last_day),
-        "country_daily": daily.country_daily(r, offset_hours),
-        "rate_bound_failures": quality.check_rate_bound(r, offset_hours),
-    }
-    written = {}
-    for name, df in facts.items():
-        path = f"{work}/{name}"
-        replace_periods(df, path, "day", days)
-        written[name] = path
-    return _summary(t, written, "day")
-
-
 def monthly_report_pack(t: Tables, work: str, month: str, tenant: int = 1) -> DataFrame:
     """Monthly run: site, torrent, ISP, title and consumption reports for the month and its trailing year,
     the opt-in platform-claims correction, then publication under the month."""

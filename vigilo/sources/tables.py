@@ -36,19 +36,22 @@ _ROW_COUNTS: dict[tuple[str, str], int] = {}
 class Tables:
     """The input tables of one data set, read lazily from ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, current: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, current: DataFrame | None = None, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self._current = current
+        self._frames = frames or {}
 
-    def using(self, current: DataFrame) -> "Tables":
-        """The same tables, with ``current`` (such as a maintained replica) as the current matches."""
-        return Tables(self.spark, self.root, current)
+    def using(self, current: DataFrame | None = None, **frames: DataFrame) -> "Tables":
+        """The same tables, with ``current`` (such as a maintained replica) as the current matches, and ``frames`` in place of the tables so named."""
+        return Tables(self.spark, self.root, self._current if current is None else current, self._frames | frames)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
+        if name in self._frames:
+            return self._frames[name]
         return self.spark.read.parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int = 1) -> DataFrame:
