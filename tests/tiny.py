@@ -11,7 +11,7 @@ from pyspark.sql import Row
 from vigilo.sources.tables import Tables
 
 TABLES = ["matches", "file_items", "links", "notices", "peer_sightings", "view_history", "estimate_docs", "tasks",
-          "sites", "titles", "title_aliases", "site_ranks"]
+          "sites", "titles", "title_aliases", "site_ranks", "discoveries"]
 
 
 def ts(text: str) -> dt.datetime:

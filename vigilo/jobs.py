@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vigilo.functions.columns import ts_lit
 from vigilo.functions.periods import Period, business_month, month_period, trailing_year
-from vigilo.plans import compliance, daily, dashboard, enrichment, files, marts, operations, pipelines, quality, rankings, refresh
+from vigilo.plans import compliance, daily, dashboard, enrichment, files, history, marts, operations, pipelines, quality, rankings, refresh
 from vigilo.session import prepare, work_dir
 from vigilo.streaming import jobs as streams
 from vigilo.streaming import replica
@@ -41,7 +41,8 @@ __all__ = [
     "p2p_dashboard_backfill", "daily_dashboard_refresh", "monthly_report_pack", "quality_monitor_daily",
     "discovery_listing", "page_rank_extract", "alert_counts", "host_utilisation", "check_error_rate",
     "reappearance_after_removal", "lifetime_views", "dashboard_restatement", "all_channel_site_mart",
-    "title_dashboard_mart", "warehouse_load", "client_report_export",
+    "title_dashboard_mart", "warehouse_load", "client_report_export", "peer_reach_rollup", "title_families",
+    "match_status_history", "open_copies_daily", "pre_release_leaks",
 ]
 
 REPORT_MONTH = "2024-06"
@@ -492,3 +493,28 @@ def client_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     t, root = _tables(spark, data_dir), work_dir(spark, "client-report")
     files.client_report_files(t, f"{root}/reports", root, TENANT, 1, month_period(REPORT_MONTH))
     return files.read_report_files(t, f"{root}/reports")
+
+
+def peer_reach_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, path = _tables(spark, data_dir), work_dir(spark, "peer-reach")
+    operations.store_daily_reach(t, path)
+    return operations.peer_reach_rollup(t, path)
+
+
+def title_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.title_families(_tables(spark, data_dir))
+
+
+def match_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status history as of July 2024, then with the versions that arrived later."""
+    t, path = _tables(spark, data_dir), work_dir(spark, "status-history")
+    history.load_status_history(t.using(matches=t.read("matches").where(F.col("loaded_at") < ts_lit(AS_OF))), path)
+    return history.load_status_history(t, path)
+
+
+def open_copies_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.open_copies_daily(_tables(spark, data_dir), "2023-01-01", "2024-12-31")
+
+
+def pre_release_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.pre_release_leaks(_tables(spark, data_dir))

@@ -305,3 +305,24 @@ def isp_totals_rollup(t: Tables, period: Period) -> DataFrame:
     return agg.select(F.when(F.col("_gc") == 1, F.lit("all")).otherwise(F.col("country")).alias("country"),
                       F.when(F.col("_gi") == 1, F.lit("all")).otherwise(F.col("isp")).alias("isp"),
                       "ips", "hashes")
+
+
+def title_families(t: Tables) -> DataFrame:
+    """Noticed infringements per family of related titles.
+
+    A name belongs to the shortest name, word by word, that it contains, so that seasons, editions and spin-offs share a
+    row.  Names are found in one another by their runs of words, of those lengths only that some name has.
+    """
+    m = t.named(t.current_matches().where(infringing() & (F.col("notice_count") > 0)))
+    words = F.regexp_extract_all("title_name", F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+    names = (m.select(F.array_join(words, " ").alias("name"), "removed_at").where(F.col("name") != "")
+             .groupBy("name").agg(F.count(F.lit(1)).alias("noticed"), F.count("removed_at").alias("removed"))
+             .withColumn("words", F.split("name", " ")).withColumn("length", F.size("words")))
+    lengths = names.select(F.col("length").alias("part_length")).distinct()
+    places = F.explode(F.sequence(F.lit(1), F.col("length") - F.col("part_length") + 1))
+    parts = (names.join(lengths, F.col("part_length") <= F.col("length")).withColumn("place", places)
+             .withColumn("part", F.array_join(F.slice("words", F.col("place"), F.col("part_length")), " ")))
+    contained = parts.join(names.select(F.col("name").alias("part")), "part")
+    family = F.min(F.struct("part_length", "place", "part"))["part"]
+    return (contained.groupBy("name", "noticed", "removed").agg(family.alias("family"))
+            .groupBy("family").agg(F.count(F.lit(1)).alias("names"), F.sum("noticed").alias("noticed"), F.sum("removed").alias("removed")))
