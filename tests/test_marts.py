@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tiny import build, match, ts
 from vigilo import jobs
 from vigilo.functions.periods import business_month
-from vigilo.plans import marts, quality, rankings
+from vigilo.plans import marts, pipelines, quality, rankings
 from vigilo.sources.tables import Tables, current_matches
 
 
@@ -50,3 +50,26 @@ def test_missing_and_unknown_titles_count_but_do_not_rank(spark, data_root):
 def test_profile_reports_types_as_stored(spark, small_dir):
     found = {(r["column"], r["type"], r["rows"] > 0, r["nulls"]) for r in quality.profile_tables(Tables(spark, small_dir), ["matches"]).collect()}
     assert ("created_at", "timestamp_ntz", True, 0) in found and ("match_id", "bigint", True, 0) in found
+
+
+def test_monthly_pack_publishes_corrected_removals_and_archives_the_last_publication(spark, small_dir, tmp_path):
+    t = Tables(spark, small_dir)
+    for _ in range(2):
+        pack = {r["table"]: r["rows"] for r in pipelines.monthly_report_pack(t, str(tmp_path), "2024-06").collect()}
+    assert {"linking_site_summary", "search_engine_summary_trailing_year", "torrent_host_ranking_trailing_year", "published_sites"} <= set(pack)
+    kinds = lambda name: {(r["channel"], r["row_kind"]): r["removed"] for r in
+                          spark.read.parquet(f"{tmp_path}/{name}").groupBy("channel", "row_kind").agg(F.sum("removed").alias("removed")).collect()}
+    raw, published = kinds("site_ranking_monthly"), kinds("published_sites")
+    claims = spark.read.parquet(f"{tmp_path}/blend_platform_claims").agg(F.sum(F.col("removed") - F.col("removed_raw"))).first()[0]
+    assert published["ugc", "total"] == raw["ugc", "total"] + claims == published["ugc", "top"] + published["ugc", "other"]
+    assert published["hybrid", "total"] == raw["hybrid", "total"]
+    assert len(list((tmp_path / "archive").iterdir())) == 1
+
+
+def test_claims_raise_top_rows_and_total_alike(spark):
+    ranking = spark.createDataFrame([("ugc", "top", 1, 10, 4), ("ugc", "top", 2, 5, 1), ("ugc", "other", None, 3, 1), ("ugc", "total", None, 18, 6), ("hybrid", "total", None, 9, 2)],
+                                    "channel string, row_kind string, site_id long, infringing long, removed long")
+    blended = spark.createDataFrame([(1, 4, 7), (2, 1, 1)], "site_id long, removed_raw long, removed long")
+    found = pipelines.corrected_ranking(ranking, blended).collect()
+    assert sorted(r["removed"] for r in found) == [1, 1, 2, 7, 9]
+    assert {r["removed"] for r in found if r["row_kind"] == "total"} == {9, 2}

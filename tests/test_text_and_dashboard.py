@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tiny import build, match, ts
 from vigilo.functions.periods import month_period
 from vigilo.plans import dashboard, files
-from vigilo.sources.tables import Tables
 
 SITES = [dict(site_id=1, name="One", domain="one", channel="UGC "), dict(site_id=2, name="Two", domain="two", channel="hybrid")]
 DAY = dt.date(2024, 6, 1)

@@ -89,8 +89,8 @@ def publish_site_ranking(t: Tables, live: str, snapshots: str, month: str, tenan
 
 
 def monthly_report_pack(t: Tables, work: str, month: str, tenant: int = 1) -> DataFrame:
-    """Monthly run: site, torrent, ISP, title and consumption reports for the month and its trailing year,
-    the opt-in platform-claims correction, then publication under the month."""
+    """Monthly run: site, torrent, linking, search, ISP, title and consumption reports for the month and its trailing
+    year; then the site ranking with platform claims among its removals is published, and what it replaces archived."""
     first = month + "-01"
     last = ((dt.date.fromisoformat(first) + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)).isoformat()
     year_first = (dt.date.fromisoformat(first) - dt.timedelta(days=335)).replace(day=1).isoformat()
@@ -105,6 +105,11 @@ def monthly_report_pack(t: Tables, work: str, month: str, tenant: int = 1) -> Da
         "site_ranking_monthly": site_month,
         "site_ranking_trailing_year": rankings.site_ranking(t, y, "1900-01-01", last, tenant),
         "torrent_host_ranking": rankings.torrent_host_ranking(t, m),
+        "torrent_host_ranking_trailing_year": rankings.torrent_host_ranking(t, y),
+        "linking_site_summary": rankings.linking_site_summary(t, m),
+        "linking_site_summary_trailing_year": rankings.linking_site_summary(t, y),
+        "search_engine_summary": rankings.search_engine_summary(t, m),
+        "search_engine_summary_trailing_year": rankings.search_engine_summary(t, y),
         "isp_ranking_monthly": rankings.isp_ranking(t, m),
         "isp_ranking_trailing_year": rankings.isp_ranking(t, y),
         "title_ranking_monthly": rankings.title_ranking(t, m, tenant),
@@ -120,9 +125,24 @@ def monthly_report_pack(t: Tables, work: str, month: str, tenant: int = 1) -> Da
         path = f"{work}/{name}"
         replace_periods(df.withColumn("month", F.lit(first).cast("date")), path, "month", [first])
         written[name] = path
+    stored = {name: t.spark.read.parquet(written[name]).where(F.col("month") == F.lit(first).cast("date"))
+              for name in ("site_ranking_monthly", "blend_platform_claims")}
+    written["published_sites"] = f"{work}/published_sites"
+    publish_with_snapshot(t.spark, corrected_ranking(stored["site_ranking_monthly"], stored["blend_platform_claims"]), written["published_sites"],
+                          f"{work}/archive", "month", first, month)
     return _summary(t, written, "month")
 
 
+def corrected_ranking(ranking: DataFrame, blended: DataFrame) -> DataFrame:
+    """The site ranking with the ugc removals of ``blended``; the ugc total grows as its top rows do."""
+    more = blended.select("site_id", (F.col("removed") - F.col("removed_raw")).alias("_more"))
+    added = more.agg(F.coalesce(F.sum("_more"), F.lit(0)).alias("_added"))  # one row
+    ugc = F.col("channel") == "ugc"
+    change = F.when(ugc & (F.col("row_kind") == "top"), F.coalesce("_more", F.lit(0))).when(ugc & (F.col("row_kind") == "total"), F.col("_added")).otherwise(0)
+    out = ranking.join(more, "site_id", "left").join(F.broadcast(added))
+    return out.withColumn("removed", (F.col("removed") + change).cast("bigint")).select(*ranking.columns)
+
+
 def quality_monitor_daily(t: Tables, day: str, as_of: str, drop_grains: list, offset_hours: int = 8) -> DataFrame:
     """Runs the has-data, not-all-zero, drop, freshness and removal-bound checks; returns the failures."""
     d = dt.date.fromisoformat(day)
