@@ -145,3 +145,13 @@ def test_near_duplicates_match_brute_force(docs):
     found = fingerprints.near_duplicates(docs(rows)).collect()
     assert {r["doc_id"] for r in found} == expected == {81}
     assert all(r["first"] < r["doc_id"] and abs(r["similarity"] - like(r["first"], r["doc_id"])) < 1e-9 for r in found)
+
+
+def test_forms_footers_and_stray_quotes_leave_the_article_whole():
+    said = "The council voted on Monday to keep the old library open, and three members spoke against the plan at length."
+    inner = f'<h1>Name</h1><p class="a" b">{said}</p><form action="/s"><label>Your mail</label></form><p title="x > y">{said}</p><footer><p>Filed under council</p></footer>'
+    model = main_text.MainTextModel()
+    whole = f"Name\n\n{said}\n\n{said}"
+    assert model.extract(f"<body><article>{inner}</article></body>") == whole
+    assert model.extract(f'<body><form id="page"><article>{inner.replace("form", "div", 1).replace("/form", "/div")}</article></form></body>').startswith(f"Name\n\n{said}")
+    assert model.extract("<p " + "a='b\" " * 20_000) == ""  # an unfinished tag costs no time

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from vigilo.llm.labelled_pages import PAGES
 from vigilo.llm.words import slices
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^'\">]*(?:\"[^\"]*\"[^'\">]*|'[^']*'[^'\">]*)*)>", re.S)
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^=>]*+(?:=\s*+(?>\"[^\"]*\"|'[^']*'|)[^=>]*+)*+)>", re.S)  # a quote opens a value only behind =
 _ATTRIBUTE = re.compile(r"""([\w-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 _NAMES = re.compile(r"[A-Z]?[a-z]+")
 #: Elements whose content is never text of the page.
@@ -213,8 +213,19 @@ class MainTextModel:
     def extract(self, source: str) -> str:
         """The blocks of the nodes that are rather main text than not, in page order."""
         page = parse(source)
-        likely = self.marginals(page)
-        return "\n\n".join(text for node, text in page.blocks if likely[node] >= 0.5)
+        likely, outside = self.marginals(page), _outside(page)
+        return "\n\n".join(text for node, text in page.blocks if likely[node] >= 0.5 and not outside[node])
+
+
+def _outside(page: Page) -> list[bool]:
+    """The nodes in footers and forms, which are never main text; a form around most of a page's text is its frame and not meant."""
+    held = [n.length for n in page.nodes]
+    for i in range(len(held) - 1, 0, -1):
+        held[page.nodes[i].parent] += held[i]
+    out = [False] * len(held)
+    for i, node in enumerate(page.nodes[1:], 1):
+        out[i] = out[node.parent] or node.tag == "footer" or (node.tag == "form" and 2 * held[i] < held[0])
+    return out
 
 
 def _add(a: float, b: float) -> float:
