@@ -399,10 +399,10 @@ def p2p_dashboard_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily facts as of 1 July 2024, then the run that takes in everything that arrived later; returns the days it restated."""
+    """The daily facts as of 30 December 2024, then the run that takes in everything that arrived later; returns the days it restated."""
     t, root = _tables(spark, data_dir), work_dir(spark, "daily-dashboard")
     arrived = {"matches": "loaded_at", "peer_sightings": "received_at", "view_history": "observed_at"}
-    refresh.refresh(t.using(**{name: t.read(name).where(F.col(at) < ts_lit(AS_OF)) for name, at in arrived.items()}), root, f"{root}/run-0")
+    refresh.refresh(t.using(**{name: t.read(name).where(F.col(at) < ts_lit("2024-12-30 00:00:00")) for name, at in arrived.items()}), root, f"{root}/run-0")
     return refresh.refresh(t, root, f"{root}/run-1")
 
 
