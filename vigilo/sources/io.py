@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -86,12 +88,26 @@ def not_there(error: AnalysisException) -> bool:
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
+@contextmanager
+def _small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Keeps small shuffle partitions apart during a write with a folder per period, where creating the files, not their rows, takes the time."""
+    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "4k")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "append", partition_by: list[str] | None = None) -> None:
     """Append to, or truncate and load, a Parquet table."""
     writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        with _small_tasks(df.sparkSession):
+            writer.partitionBy(*partition_by).parquet(path)
+    else:
+        writer.parquet(path)
 
 
 def replace_periods(df: DataFrame, path: str, period_col: str, periods: list) -> None:
@@ -110,8 +126,9 @@ def replace_periods(df: DataFrame, path: str, period_col: str, periods: list) ->
     before = period_files(spark, path, period_col)
     rows = df.where(F.col(period_col).cast("string").isin(wanted))
     # Rows of a period go to few tasks; adaptive execution splits a large period over several.
-    (rows.hint("rebalance", period_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(period_col).parquet(path))
+    with _small_tasks(spark):
+        (rows.hint("rebalance", period_col).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(period_col).parquet(path))
     after = period_files(spark, path, period_col)
     stale = [p for p in wanted if p in before and after.get(p) == before[p]]
     empty_schema = StructType([f for f in df.schema.fields if f.name != period_col])
