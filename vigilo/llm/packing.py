@@ -99,27 +99,17 @@ def pack(sizes: np.ndarray, capacity: int) -> np.ndarray:
         windows += max(1, (fullest - capacity) * windows // (8 * capacity))
 
 
-def _pieces(lengths: list[int], capacity: int) -> Iterator[tuple[int, int, int, int, int]]:
-    """Document, start, length, sequence and offset of every piece of a group of documents."""
-    sequence, loose = 0, []
-    for i, n in enumerate(lengths):
-        full = n // capacity
-        for k in range(full):
-            yield i, k * capacity, capacity, sequence, 0
-            sequence += 1
-        at, unit = full * capacity, max(1, capacity // 4)
-        while at < n:
-            loose.append((i, at, min(unit, n - at)))
-            at += unit
-    if loose:
-        found = pack(np.array([x[2] for x in loose]), capacity)
-        last = None
-        for k in np.lexsort((np.arange(len(loose)), found)).tolist():
-            if found[k] != last:
-                last, filled = found[k], 0
-            i, start, length = loose[k]
-            yield i, start, length, sequence + int(last), filled
-            filled += length
+def _fill(remainders: list[int], capacity: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """Index, start, length, window and offset of every piece of some remainders, given by their lengths."""
+    unit = max(1, capacity // 4)
+    loose = [(i, at, min(unit, n - at)) for i, n in enumerate(remainders) for at in range(0, n, unit)]
+    found, last, filled = pack(np.array([x[2] for x in loose], np.int64), capacity), None, 0
+    for k in np.lexsort((np.arange(len(loose)), found)).tolist():
+        if found[k] != last:
+            last, filled = found[k], 0
+        i, start, length = loose[k]
+        yield i, start, length, int(last), filled
+        filled += length
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 1, key: str = "doc_id", text: str = "text",
@@ -127,37 +117,49 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
     """One row per piece of a document: where it starts and lies, and a checksum of its ids.
 
     A document is the ids of its text (null: none) under the ``tokenizers`` file at ``tokenizer_path``, then
-    ``end_id``.  Documents are packed ``group`` at a time within a partition, so no task gathers more; an empty
-    table gives no pieces.  ``sequence_id`` is unique, not gapless.
+    ``end_id``.  Full sequences leave at once; what is left of ``group`` documents of a partition is packed together,
+    so a task holds one slice of texts and ``group`` remainders.  An empty table gives no pieces.  ``sequence_id`` is
+    unique, not gapless.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[tuple] = []
+        waiting: list[tuple] = []  # key, start, ids and the document's length
+        pieces: list[tuple] = []
         sequence = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 36
         end = np.array([end_id], "<u4").tobytes()
 
-        def packed() -> pa.RecordBatch:
+        def fill() -> None:
             nonlocal sequence
-            columns: list[list] = [[] for _ in range(7)]
-            most = -1
-            for i, start, length, where, offset in _pieces([len(t) // 4 for _, t in waiting], capacity):
-                name, tokens = waiting[i]
-                most = max(most, where)
-                for column, value in zip(columns, (name, start, length, zlib.crc32(tokens[4 * start:4 * (start + length)]),
-                                                   len(tokens) // 4, sequence + where, offset)):
-                    column.append(value)
-            sequence += most + 1
+            windows = 0
+            for i, at, length, window, offset in _fill([len(ids) // 4 for _, _, ids, _ in waiting], capacity):
+                name, start, ids, n = waiting[i]
+                pieces.append((name, start + at, length, zlib.crc32(ids[4 * at:4 * (at + length)]), n, sequence + window, offset))
+                windows = max(windows, window + 1)
+            sequence += windows
             waiting.clear()
+
+        def ready() -> pa.RecordBatch:
+            columns = list(zip(*pieces)) or [()] * len(names)
+            pieces.clear()
             return pa.RecordBatch.from_arrays([pa.array(columns[0], key_type), *(pa.array(c, pa.int64()) for c in columns[1:])], names=names)
 
         for batch in batches:
             key_type = batch.schema.field("key").type
             for rows in slices(batch, "text", SLICE_BYTES):
                 for name, value in zip(rows.column("key").to_pylist(), rows.column("text").to_pylist()):
-                    waiting.append((name, token_ids(value or "", tokenizer_path) + end))
+                    ids = token_ids(value or "", tokenizer_path) + end
+                    n = len(ids) // 4
+                    whole = n - n % capacity
+                    for start in range(0, whole, capacity):
+                        pieces.append((name, start, capacity, zlib.crc32(ids[4 * start:4 * (start + capacity)]), n, sequence, 0))
+                        sequence += 1
+                    if whole < n:
+                        waiting.append((name, whole, ids[4 * whole:], n))
                     if len(waiting) >= group:
-                        yield packed()
+                        fill()
+                yield ready()
         if waiting:
-            yield packed()
+            fill()
+            yield ready()
 
     names = [key, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     source = docs.select(docs[key].alias("key"), docs[text].alias("text"))
