@@ -205,11 +205,11 @@ def without_words(text: str, spans: list) -> str:
 
 def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs``, all columns, without the passages that ``find_repeats`` finds; documents that keep no word go, null and empty texts stay."""
-    spans = find_repeats(docs, key, text).groupBy(key).agg(F.collect_list(F.struct("start_word", "end_word")).alias("_spans"))
+    spans = find_repeats(docs, key, text).groupBy(key).agg(F.collect_list(F.array("start_word", "end_word")).alias("_spans"))
 
-    @F.udf("string")
-    def cut(value, found):
-        return without_words(value, found) if found else None
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array([without_words(t, f) if f else None for t, f in zip(texts.to_pylist(), found.to_pylist())], pa.string())
 
     joined = docs.join(spans.withColumnRenamed(key, "_key"), docs[key].cast("long") == F.col("_key"), "left")
     shorter = F.coalesce(cut(F.when(F.col("_spans").isNotNull(), F.col(text)), F.col("_spans")), F.col(text))
