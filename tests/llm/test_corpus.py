@@ -52,6 +52,24 @@ def test_similar_documents_match_brute_force(docs, corpus, monkeypatch, part):
     assert {r["doc_id"]: r["component_id"] for r in found} == label
 
 
+@pytest.mark.parametrize("percent", [75, 80, 95])
+def test_voronoi_cells_lose_no_link(monkeypatch, percent):
+    """Clusters of edited sets, in cells of a few sets and all at once."""
+    rng, sets = np.random.default_rng(percent), []
+    for _ in range(12):
+        base = rng.integers(0, 2**63, 60).astype(np.uint64)
+        for _ in range(20):
+            changed = base.copy()
+            changed[rng.integers(0, 60, rng.integers(0, 12))] = rng.integers(0, 2**63)
+            sets.append(np.unique(changed))
+    compared, common = [], similar._common
+    monkeypatch.setattr(similar, "_common", lambda some: compared.append(len(some)) or common(some))
+    whole = similar.join_region(sets, percent)
+    monkeypatch.setattr(similar, "CELL", 10)
+    assert similar.join_region(sets, percent).tolist() == whole.tolist()
+    assert compared[0] == len(sets) and len(compared) > 2 and max(compared[1:]) < len(sets)
+
+
 def test_long_near_copies_meet_across_parts(docs, monkeypatch):
     monkeypatch.setattr(similar, "PART", 20)
     monkeypatch.setattr(similar, "PIVOTS", 1)

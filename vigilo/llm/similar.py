@@ -165,7 +165,9 @@ def join_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
         sizes = np.array([len(s) for s in sets])
         common = np.stack([[len(np.intersect1d(sets[p], s, assume_unique=True)) for s in sets] for p in pivots])
         distance = 1 - common / (sizes[None, :] + sizes[pivots][:, None] - common)
-        cells = distance <= distance.min(axis=0) + 2 * (1 - percent / 100) + 1e-9
+        nearest, reach = distance.min(axis=0), 1 - percent / 100 + 1e-9
+        # Sets that share nothing with any pivot have a cell of their own, with all that may be similar to them.
+        cells = np.vstack([(distance <= nearest + 2 * reach) & (nearest < 1), nearest >= 1 - reach])
         if (cells.sum(axis=1) ** 2).sum() < 0.7 * n * n and cells.sum(axis=1).max() < n:
             links = np.eye(n, dtype=bool)
             for cell in cells:
