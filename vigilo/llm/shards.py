@@ -32,7 +32,7 @@ def shard_of(key: Column, weights: Sequence[float]) -> Column:
 
 
 def assign_shards(records: DataFrame, key: str, weights: Sequence[float], blocks: int = BLOCKS) -> DataFrame:
-    """Adds ``shard`` and ``slot``, the record's gapless number from 0 within its shard.
+    """Adds ``shard`` and ``slot``, the record's gapless number from 0 within its shard; columns that have these names are replaced.
 
     Records with a null key are placed by all their values.  Slots follow a fixed hash of the key, so a recomputed
     task numbers its rows as before: rows are counted per shard and block, the counts (``shards * blocks`` rows at
