@@ -2,6 +2,8 @@
 
 Toxic documents go; of near copies one stays; passages that repeat an earlier
 document are cut; documents that hold benchmark items go; the rest is packed.
+Null and empty texts pass every stage and end as one end-of-text token each;
+an empty table gives no sequences.
 """
 
 from __future__ import annotations
