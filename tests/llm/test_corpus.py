@@ -52,6 +52,19 @@ def test_similar_documents_match_brute_force(docs, corpus, monkeypatch, part):
     assert {r["doc_id"]: r["component_id"] for r in found} == label
 
 
+def test_shingles_travel_in_few_bytes():
+    """Invented texts of 150 words each, all of whose shingles are looked up in other slices."""
+    texts = [" ".join(f"w{k}-{i}" for i in range(150)) for k in range(2000)]
+    rows = pa.RecordBatch.from_arrays([pa.array(range(2000), pa.int64()), pa.array(texts)], names=["doc", "text"])
+    assert sum(batch.nbytes for batch in similar._scanner(4, 85)([rows])) < 14 * 2000 * 147
+
+
+def test_regions_inside_an_earlier_one_are_left_out(spark):
+    members = [(1, 1), (1, 2), (1, 3), (2, 2), (2, 3), (2, 3), (3, 3), (3, 4), (4, 4), (4, 5), (4, 5)]
+    left = similar.without_covered(spark.createDataFrame(members, "region long, doc long")).collect()
+    assert sorted(map(tuple, left)) == [(1, 1), (1, 2), (1, 3), (3, 3), (3, 4), (4, 4), (4, 5)]
+
+
 @pytest.mark.parametrize("percent", [75, 80, 95])
 def test_voronoi_cells_lose_no_link(monkeypatch, percent):
     """Clusters of edited sets, in cells of a few sets and all at once."""

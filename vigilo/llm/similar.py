@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from vigilo.llm.components import components
 from vigilo.llm.storage import stored
 from vigilo.llm.words import buffers, mix, row_of, shingles, slices, word_hashes
+from vigilo.sources.tables import BROADCAST_MAX_ROWS
 
 #: Share of the shingle space that step 2 looks at, and the set size up to which it looks at all.
 SHARE, SMALL = 0.3, 160
@@ -37,9 +38,17 @@ PART, PIVOTS, CELL = 2000, 64, 1000
 #: A shingle that so few members of a region hold is counted pair by pair.
 FEW = 12
 _SLICE_BYTES = 6 << 20
-_MANY = np.int64(-1)
-_COUNTS = "shingle long, owner long, doc long, n long, spare long"
-_NAMES = [part.split()[0] for part in _COUNTS.split(", ")]
+#: Shingles travel in buckets by the first bits of their hashes.  Each takes ten bytes: the next 32 bits of its hash, 47 bits
+#: of its owner's, and whether it counts.  Hashes cut short can only make a shingle look repeated, which loses no link.
+_BITS = 14
+_SENT = np.dtype([("shingle", "<u4"), ("owner", "<u4"), ("rest", "<u2")])
+_MANY = np.int64(2**47 - 1)
+_COUNTS = "owner long, doc long, n long, spare long"
+_SCANNED = f"{_COUNTS}, bucket long, packed binary"
+
+
+def _named(columns: list, schema: str) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(columns, names=[part.split()[0] for part in schema.split(", ")])
 
 
 def _prints(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -73,35 +82,44 @@ def _scanner(words: int, percent: int):
                 own = np.bincount(row[alone & counted], minlength=len(n))
                 spare = np.where(first, (100 - percent) * n // 100 - own, 0)
                 many = new & ~alone
-                blank = lambda k: pa.nulls(k, pa.int64())
-                yield pa.RecordBatch.from_arrays([blank(len(n)), pa.array(owners), rows.column("doc"), pa.array(n), pa.array(spare)], names=_NAMES)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.r_[found[alone], found[many]].view(np.int64)), pa.array(np.r_[owners[row[alone]], np.full(many.sum(), _MANY)]),
-                     blank(int(alone.sum() + many.sum())), blank(int(alone.sum() + many.sum())),
-                     pa.array(np.r_[counted[alone], np.zeros(many.sum(), bool)].astype(np.int64))], names=_NAMES)
+                yield _named([pa.array(owners), rows.column("doc"), pa.array(n), pa.array(spare), pa.nulls(len(n), pa.int64()), pa.nulls(len(n), pa.binary())], _SCANNED)
+                code = (np.where(many, _MANY, owners[row] >> 16) * 2 + (counted & alone))[new]
+                found, sent = found[new], np.zeros(len(code), _SENT)
+                sent["shingle"], sent["owner"], sent["rest"] = found >> np.uint64(32 - _BITS) & np.uint64(2**32 - 1), code >> 16, code & 0xFFFF
+                buckets, starts = np.unique(found >> np.uint64(64 - _BITS), return_index=True)
+                packed = [part.tobytes() for part in np.split(sent, starts[1:])] if len(starts) else []
+                yield _named([*[pa.nulls(len(starts), pa.int64())] * 4, pa.array(buckets.astype(np.int64)), pa.array(packed, pa.binary())], _SCANNED)
 
     return scan
 
 
 def _recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turns sorted shingle rows into what each owner's repeated ones add to its ``spare``; passes document rows on."""
-    def counted(shingle: np.ndarray, owner: np.ndarray, weight: np.ndarray) -> pa.RecordBatch:
-        starts = np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]]) if len(shingle) else np.zeros(0, int)
-        repeated = np.repeat(np.minimum.reduceat(owner, starts) != np.maximum.reduceat(owner, starts), np.diff(np.r_[starts, len(owner)])) if len(starts) else starts > 0
-        owners, n = np.unique(owner[repeated & (weight > 0)], return_counts=True)
-        blank = pa.nulls(len(owners), pa.int64())
-        return pa.RecordBatch.from_arrays([blank, pa.array(owners, pa.int64()), blank, blank, pa.array(n, pa.int64())], names=_NAMES)
-
-    held = [np.zeros(0, np.int64)] * 3
+    """Turns sorted buckets of shingles into what each owner's repeated ones add to its ``spare``; passes document rows on.
+
+    The owners of these sums are the 47 bits that travelled with the shingles.
+    """
+    def counted(shingle: np.ndarray, code: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(shingle, kind="stable")
+        shingle, code = shingle[order], code[order]
+        owner, starts = code >> 1, np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]][:len(shingle)])
+        several = np.minimum.reduceat(owner, starts) != np.maximum.reduceat(owner, starts) if len(starts) else starts > 0
+        repeated = np.repeat(several, np.diff(np.r_[starts, len(owner)]))
+        owners, n = np.unique(owner[repeated & (code & 1 > 0)], return_counts=True)
+        return _named([pa.array(owners, pa.int64()), *[pa.nulls(len(owners), pa.int64())] * 2, pa.array(n, pa.int64())], _COUNTS)
+
+    held = [np.zeros(0, np.int64)] * 2
     for batch in batches:
-        there = batch.column("shingle").is_valid()
-        yield batch.filter(pa.array(~np.asarray(there)))
+        there = batch.column("bucket").is_valid()
+        yield batch.filter(pa.array(~np.asarray(there))).select(["owner", "doc", "n", "spare"])
         rows = batch.filter(there)
         if rows.num_rows:
-            held = [np.concatenate([h, rows.column(c).to_numpy()]) for h, c in zip(held, ("shingle", "owner", "spare"))]
-            cut = int(np.searchsorted(held[0], held[0][-1]))
-            yield counted(*(h[:cut] for h in held))
-            held = [h[cut:] for h in held]
+            packed, bucket = rows.column("packed").to_pylist(), rows.column("bucket").to_numpy()
+            sent = np.frombuffer(b"".join(packed), _SENT)
+            shingle = np.repeat(bucket, [len(part) // _SENT.itemsize for part in packed]) << 32 | sent["shingle"]
+            held = [np.concatenate([held[0], shingle]), np.concatenate([held[1], sent["owner"].astype(np.int64) << 16 | sent["rest"]])]
+            last = held[0] >> 32 == bucket[-1]
+            yield counted(*(h[~last] for h in held))
+            held = [h[last] for h in held]
     yield counted(*held)
 
 
@@ -256,6 +274,21 @@ def _part_joiner(percent: int):
     return run
 
 
+def _to_all(rows: DataFrame) -> DataFrame:
+    """A stored table of keys for a join with texts or shingle sets, which stay where they are as long as the keys are few enough to send to all."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_MAX_ROWS else rows
+
+
+def without_covered(members: DataFrame) -> DataFrame:
+    """``region`` and ``doc`` without regions whose documents all are in one earlier region too: their pairs meet there."""
+    members = members.distinct()
+    earliest = members.groupBy("doc").agg(F.min("region").alias("host"))
+    regions = members.join(earliest, "doc").groupBy("region").agg(F.max("host").alias("host"), F.count(F.lit(1)).alias("rows")).where("host < region")
+    covered = (members.join(regions, "region").join(members.select(F.col("region").alias("host"), "doc"), ["host", "doc"])
+               .groupBy("region", "rows").agg(F.count(F.lit(1)).alias("there")).where("there = rows"))
+    return members.join(covered.select("region"), "region", "left_anti")
+
+
 def _similar_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect all similar sets of ``doc``, ``n``, ``keys``, ``sample`` and ``shingles``."""
     keys = sets.select("doc", "n", F.explode("keys").alias("key"))
@@ -265,8 +298,9 @@ def _similar_links(sets: DataFrame, percent: int) -> DataFrame:
     sizes = members.groupBy("region").agg(portions.alias("parts"), F.count(F.lit(1)).alias("rows"))
     placed = members.join(sizes, "region").withColumn("part", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int"))
     large = placed.where("parts > 1")
-    sampled = members.join(sizes.where("parts = 1"), "region").select("region", "doc", "n").join(sets.select("doc", "sample"), "doc")
-    small = sampled.repartition("region").sortWithinPartitions("region").mapInArrow(_pruner(percent), "region long, doc long")
+    sampled = sets.select("doc", "sample").join(_to_all(stored(placed.where("parts = 1").select("region", "doc", "n"), "small-regions")), "doc")
+    pruned = sampled.repartition("region").sortWithinPartitions("region").mapInArrow(_pruner(percent), "region long, doc long")
+    small = without_covered(stored(pruned, "pruned-regions"))
     # The pivots of a large region go to all its parts: its first document, so that no part is without one, and others by
     # a hash, as many as about double a part of long documents at most.
     share = F.least(PIVOTS / F.col("rows"), 1 / F.col("parts"))
@@ -276,7 +310,7 @@ def _similar_links(sets: DataFrame, percent: int) -> DataFrame:
     groups = small.withColumn("part", F.lit(0)).unionByName(large.select("region", "part", "doc")).withColumn("pivot", F.lit(False)).unionByName(copies.select(placing))
 
     def joined(rows: DataFrame) -> DataFrame:
-        full = rows.select("region", "part", "doc", "pivot").join(sets.select("doc", "shingles"), "doc")
+        full = sets.select("doc", "shingles").join(_to_all(stored(rows.select("region", "part", "doc", "pivot"), "region-members")), "doc")
         return full.repartition("region", "part").sortWithinPartitions("region", "part").mapInArrow(_part_joiner(percent), "a long, b long, open long")
 
     links = stored(joined(groups), "region-links")
@@ -302,10 +336,13 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     texts and texts without words have no shingles and no links.
     """
     source = docs.select(docs[key].cast("long").alias("doc"), docs[text].alias("text")).where("doc is not null")
-    counts = stored(source.mapInArrow(_scanner(words, percent), _COUNTS).repartition(F.coalesce("shingle", "owner")).sortWithinPartitions("shingle")
+    counts = stored(source.mapInArrow(_scanner(words, percent), _SCANNED).repartition(F.coalesce("bucket", "owner")).sortWithinPartitions("bucket")
                     .mapInArrow(_recount, _COUNTS), "shingle-counts")
-    owners = counts.groupBy("owner").agg(F.min("doc").alias("first"), F.sum("spare").alias("spare"), F.max("n").alias("n"))
-    candidates = owners.where("spare >= 0 and n > 0").select(F.col("first").alias("doc"))
+    repeated = counts.where("doc is null").groupBy(F.col("owner").alias("code")).agg(F.sum("spare").alias("more"))
+    owners = counts.where("doc is not null").groupBy("owner").agg(F.min("doc").alias("first"), F.sum("spare").alias("spare"), F.max("n").alias("n"))
+    spare = F.col("spare") + F.coalesce("more", F.lit(0))
+    candidates = stored(owners.where("n > 0").join(repeated, F.shiftright("owner", 16) == F.col("code"), "left").where(spare >= 0)
+                        .select(F.col("first").alias("doc")), "candidates")
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -317,7 +354,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                      pa.array([(s[s < np.uint64(int(SHARE * 2**64))] if len(s) > SMALL else s).view(np.uint32)[1::2].tobytes() for s in sets], pa.binary()),
                      pa.array([s.tobytes() for s in sets], pa.binary())], names=["doc", "n", "keys", "sample", "shingles"])
 
-    sets = stored(source.join(candidates, "doc").mapInArrow(full, "doc long, n long, keys array<long>, sample binary, shingles binary"), "shingle-sets")
+    sets = stored(source.join(_to_all(candidates), "doc").mapInArrow(full, "doc long, n long, keys array<long>, sample binary, shingles binary"), "shingle-sets")
     groups = components(_similar_links(sets, percent))
     known = owners.join(groups, F.col("first") == F.col("node"), "left").select("owner", F.coalesce("component", "first").alias("component"))
     rows = counts.where("doc is not null").join(known, "owner")
