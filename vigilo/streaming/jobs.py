@@ -30,7 +30,7 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _source(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+def _source(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
     return stream_parquet(spark, path, files_per_batch)
 
 
@@ -81,7 +81,7 @@ def trailing_window_compliance(matches: DataFrame, sites: DataFrame, first_day:
 
 
 def stream_trailing_compliance(spark: SparkSession, t: Tables, root: str, first_day: str, last_day: str,
-                               files_per_batch: int = 1) -> DataFrame:
+                               files_per_batch: int | None = None) -> DataFrame:
     """Seven-day compliance per hosting channel, advanced daily, over the replica kept current by the matches stream."""
     path = t.path("matches")
     schema = spark.read.parquet(path).schema
@@ -167,7 +167,7 @@ def _day_range(first, last):
 
 
 def stream_peer_dedup(spark: SparkSession, source_path: str, root: str, schema: StructType,
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int | None = None) -> DataFrame:
     """Keeps one row per (ip, content_key, seen_at): the least ``sighting_id``, re-reports dropped however late.
 
     Each micro-batch emits only sightings not already emitted with a

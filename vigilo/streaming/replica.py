@@ -65,7 +65,7 @@ def sync(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
 
 
 def stream_into(spark: SparkSession, source_path: str, schema: StructType, root: str, checkpoint: str,
-                files_per_batch: int = 1) -> DataFrame:
+                files_per_batch: int | None = None) -> DataFrame:
     """Streams the extract into the replica (each micro-batch upserted) and returns the replica once drained.
 
     ``availableNow`` processes everything present and stops; restarting with
