@@ -168,3 +168,14 @@ def test_approximate_distinct_within_five_percent(spark, data_root):
                   | (F.abs(F.col("hashes") - F.col("hashes_x")) > 0.05 * F.col("hashes_x"))
                   | (F.col("ips") > F.col("sightings")))
     assert bad.count() == 0 and j.count() == approx.count()
+
+
+def test_streams_cut_micro_batches_by_bytes_not_by_files(spark, small_dir, tmp_path, monkeypatch):
+    peers = spark.read.parquet(os.path.join(small_dir, "peer_sightings.parquet"))
+    peers.repartition(5).write.parquet(f"{tmp_path}/peers")
+    batches = lambda root: len([f for f in os.listdir(f"{tmp_path}/{root}/counts") if f.startswith("batch=")])
+    one = streams.stream_isp_daily_counts(spark, f"{tmp_path}/peers", f"{tmp_path}/one")
+    monkeypatch.setattr("vigilo.sources.tables.STREAM_BATCH_BYTES", 1)
+    five = streams.stream_isp_daily_counts(spark, f"{tmp_path}/peers", f"{tmp_path}/five")
+    assert (batches("one"), batches("five")) == (1, 5)
+    assert same_rows(_rows(five), _rows(one))

@@ -39,7 +39,7 @@ ISP_COUNTS = StructType([StructField("day", DateType()), StructField("title_id",
                          StructField("noticed", LongType())])
 
 
-def stream_isp_daily_counts(spark: SparkSession, source_path: str, root: str, files_per_batch: int = 1,
+def stream_isp_daily_counts(spark: SparkSession, source_path: str, root: str, files_per_batch: int | None = None,
                             start_hour: int = 8) -> DataFrame:
     """Tumbling business-day windows ``[d 08:00, d+1 08:00)`` of peer sightings per title, late rows included.
 
