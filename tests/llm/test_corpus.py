@@ -65,6 +65,15 @@ def test_regions_inside_an_earlier_one_are_left_out(spark):
     assert sorted(map(tuple, left)) == [(1, 1), (1, 2), (1, 3), (3, 3), (3, 4), (4, 4), (4, 5)]
 
 
+def test_a_widespread_passage_forms_no_region(spark, monkeypatch):
+    """Made-up sets of 100 shingles, of which all share the first 20."""
+    monkeypatch.setattr(similar, "PART", 8)
+    sets = [np.r_[np.arange(20), 1000 * (doc + 1) + np.arange(80)].astype(np.uint64) for doc in range(30)]
+    rows = [(doc, 100, [int(v) for v in s[:16]], bytearray(s.tobytes())) for doc, s in enumerate(sets)]
+    keys = similar._region_keys(spark.createDataFrame(rows, "doc long, n long, keys array<long>, shingles binary"), 85)
+    assert keys.groupBy("key").count().where("count > 8").isEmpty() and keys.count() == 30 * 16
+
+
 @pytest.mark.parametrize("percent", [75, 80, 95])
 def test_voronoi_cells_lose_no_link(monkeypatch, percent):
     """Clusters of edited sets, in cells of a few sets and all at once."""

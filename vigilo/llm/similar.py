@@ -9,7 +9,8 @@ join therefore narrows down in steps that never lose a link:
    others; documents with more shingles of their own drop out.
 3. Of two similar documents' shingles, ordered by hash, one among the first
    few is common to both.  The documents that share such a shingle form a
-   region around the smallest of them.
+   region around the smallest of them.  Shingles that very many documents hold
+   come last in the order, so that a widespread passage forms no region.
 4. Within a region, pivot documents create Voronoi cells.  A document also
    joins every cell whose pivot is no further than its own pivot plus twice
    the greatest distance of a link: by the triangle inequality all its
@@ -35,6 +36,8 @@ from vigilo.sources.tables import BROADCAST_MAX_ROWS
 SHARE, SMALL = 0.3, 160
 #: Documents compared at once; larger regions are cut into parts that share their pivots.
 PART, PIVOTS, CELL = 2000, 64, 1000
+#: How often shingles that crowd a region are looked for.
+ROUNDS = 4
 #: A shingle that so few members of a region hold is counted pair by pair.
 FEW = 12
 _SLICE_BYTES = 6 << 20
@@ -213,8 +216,17 @@ def may_link(samples: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.n
         own = counted & (np.bincount(place[alive], minlength=len(place) + 1)[place] < 2)
         left = there & (np.bincount(row[own], minlength=len(samples)) <= (100 - percent) * sizes // 100)
         if left.sum() == there.sum():
-            return there if there.sum() > 1 else np.zeros(len(there), bool)
+            break
         there = left
+    # The same for every two that are left: what one of them lacks of the other's.
+    rows, found = np.flatnonzero(there), np.zeros(len(there), bool)
+    if len(rows) > 1:
+        sets = [np.unique(samples[k][samples[k] < int(SHARE * 2**32)]) for k in rows]
+        common, spare = _common(sets), (100 - percent) * sizes[rows] // 100 - np.array([len(s) for s in sets])
+        common[np.arange(len(rows)), np.arange(len(rows))] = -np.inf
+        for part in _rows(len(rows)):
+            found[rows[part]] = (common[part] + np.minimum(spare[part, None], spare[None, :]) >= 0).any(axis=1)
+    return found
 
 
 def _pruner(percent: int):
@@ -289,9 +301,42 @@ def without_covered(members: DataFrame) -> DataFrame:
     return members.join(covered.select("region"), "region", "left_anti")
 
 
+def first_shingles(shingles: np.ndarray, crowded: np.ndarray, percent: int) -> np.ndarray:
+    """Of a set in order so many shingles that a similar set has one of them among its own first; those in ``crowded`` come last."""
+    late = np.isin(shingles, crowded)
+    return np.r_[shingles[~late], shingles[late]][:(100 - percent) * len(shingles) // 100 + 1]
+
+
+def _region_keys(sets: DataFrame, percent: int) -> DataFrame:
+    """``doc``, ``n`` and ``key`` for the first shingles of every set.
+
+    Shingles that more than ``PART`` documents have among their first ones are put last, and so are those that then come
+    forward, for a few rounds.  Any order finds all links; there are at most a ``PART``-th as many such shingles as keys.
+    """
+    keys, crowded = sets.select("doc", "n", F.explode("keys").alias("key")), np.zeros(0, np.uint64)
+
+    def ordered(last: np.ndarray):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                firsts = [first_shingles(np.frombuffer(s, np.uint64), last, percent) for s in batch.column("shingles").to_pylist()]
+                row = np.repeat(np.arange(len(firsts)), [len(f) for f in firsts])
+                key = np.concatenate([*firsts, np.zeros(0, np.uint64)]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(row)), batch.column("n").take(pa.array(row)), pa.array(key)], names=["doc", "n", "key"])
+        return run
+
+    for _ in range(ROUNDS):
+        found = keys.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > PART).select("key").collect()
+        more = np.union1d(crowded, np.array([r["key"] for r in found], np.int64).view(np.uint64))
+        if len(more) == len(crowded):
+            break
+        crowded = more
+        keys = stored(sets.select("doc", "n", "shingles").mapInArrow(ordered(crowded), "doc long, n long, key long"), "region-keys")
+    return keys
+
+
 def _similar_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect all similar sets of ``doc``, ``n``, ``keys``, ``sample`` and ``shingles``."""
-    keys = sets.select("doc", "n", F.explode("keys").alias("key"))
+    keys = _region_keys(sets, percent)
     firsts = keys.groupBy("key").agg(F.min("doc").alias("region"), F.count(F.lit(1)).alias("rows")).where("rows > 1").select("key", "region")
     members = stored(keys.join(firsts, "key").select("region", "doc", "n").distinct(), "regions")
     portions = F.greatest(F.ceil(F.count(F.lit(1)) / PART), F.ceil(F.sum("n") / (PART * 1000))).cast("int")
